@@ -12,8 +12,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Presentation order of line-hour statistics: lines sort as text, null first.
-STATS_ORDER = [F.asc("date"), F.asc("hour_of_day"), F.asc_nulls_first("line_number")]
+
+def stats_order() -> list[Column]:
+    """Presentation order of line-hour statistics: lines sort as text, null first."""
+    return [F.asc("date"), F.asc("hour_of_day"), F.asc_nulls_first("line_number")]
 
 
 def for_lines(stats: DataFrame, lines: Iterable[str]) -> DataFrame:
@@ -23,7 +25,7 @@ def for_lines(stats: DataFrame, lines: Iterable[str]) -> DataFrame:
 
 def sort_stats(stats: DataFrame) -> DataFrame:
     """Line-hour statistics in date, hour and line order."""
-    return stats.orderBy(*STATS_ORDER)
+    return stats.orderBy(*stats_order())
 
 
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[Column | str] | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def ranked(top: DataFrame, order_by: Sequence[Column], rank_col: str) -> DataFra
 
 def sorted_preview(stats: DataFrame, n: int = 10) -> DataFrame:
     """First ``n`` line-hour rows in presentation order, with ``row_rank``."""
-    return ranked(preview(stats, n, STATS_ORDER), STATS_ORDER, "row_rank")
+    return ranked(preview(stats, n, stats_order()), stats_order(), "row_rank")
 
 
 def busiest_lines(stats: DataFrame, k: int = 10) -> DataFrame:

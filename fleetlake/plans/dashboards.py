@@ -84,10 +84,10 @@ LIMIT 10
 """
 
 _DAY_CELLS_SQL = """
-  SELECT CASE WHEN isnan(latitude) THEN latitude
-              ELSE CAST(round(CAST(latitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lat,
-         CASE WHEN isnan(longitude) THEN longitude
-              ELSE CAST(round(CAST(longitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lon,
+  SELECT CASE WHEN regexp_matches(CAST(latitude AS VARCHAR), '(?i)nan|inf') THEN latitude
+              ELSE CAST(round(TRY_CAST(latitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lat,
+         CASE WHEN regexp_matches(CAST(longitude AS VARCHAR), '(?i)nan|inf') THEN longitude
+              ELSE CAST(round(TRY_CAST(longitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lon,
          CAST(hour(signal_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
          CAST(count(*) AS BIGINT) AS traffic_density,
          CAST(count(DISTINCT line_number) AS BIGINT) AS distinct_lines_count
@@ -105,11 +105,11 @@ SELECT * FROM heatmap WHERE traffic_density >= 50
 # Silver pings with impossible coordinates and the first issue found.
 IMPLAUSIBLE_POSITIONS_SQL = """
 SELECT vehicle_id, signal_timestamp, line_number, latitude, longitude,
-       CASE WHEN isnan(latitude) OR isnan(longitude) THEN 'not_a_number'
+       CASE WHEN CAST(latitude AS VARCHAR) ILIKE '%nan' OR CAST(longitude AS VARCHAR) ILIKE '%nan' THEN 'not_a_number'
             WHEN latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180 THEN 'out_of_range'
             ELSE 'zero_fix' END AS issue
 FROM vehicle_positions
-WHERE isnan(latitude) OR isnan(longitude)
+WHERE CAST(latitude AS VARCHAR) ILIKE '%nan' OR CAST(longitude AS VARCHAR) ILIKE '%nan'
    OR latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180
    OR (latitude = 0 AND longitude = 0)
 """

@@ -33,13 +33,14 @@ GROUP BY ALL
 """
 
 # Exact reference for the daily heatmap. Coordinates go through a decimal so
-# that rounding works on the shortest decimal form, as Spark's round does.
+# that rounding works on the shortest decimal form, as Spark's round does;
+# NaN is found by its text, since DuckDB's isnan misses some stored NaNs.
 GRID_HEATMAP_EXACT_SQL = """
 WITH cells AS (
-  SELECT CASE WHEN isnan(latitude) THEN latitude
-              ELSE CAST(round(CAST(latitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lat,
-         CASE WHEN isnan(longitude) THEN longitude
-              ELSE CAST(round(CAST(longitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lon,
+  SELECT CASE WHEN regexp_matches(CAST(latitude AS VARCHAR), '(?i)nan|inf') THEN latitude
+              ELSE CAST(round(TRY_CAST(latitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lat,
+         CASE WHEN regexp_matches(CAST(longitude AS VARCHAR), '(?i)nan|inf') THEN longitude
+              ELSE CAST(round(TRY_CAST(longitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lon,
          CAST(hour(signal_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
          line_number
   FROM vehicle_positions
@@ -67,10 +68,10 @@ GROUP BY ALL
 HEATMAP_BY_DAY_SQL = """
 WITH cells AS (
   SELECT CAST(signal_timestamp AT TIME ZONE 'UTC' AS DATE) AS date,
-         CASE WHEN isnan(latitude) THEN latitude
-              ELSE CAST(round(CAST(latitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lat,
-         CASE WHEN isnan(longitude) THEN longitude
-              ELSE CAST(round(CAST(longitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lon,
+         CASE WHEN regexp_matches(CAST(latitude AS VARCHAR), '(?i)nan|inf') THEN latitude
+              ELSE CAST(round(TRY_CAST(latitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lat,
+         CASE WHEN regexp_matches(CAST(longitude AS VARCHAR), '(?i)nan|inf') THEN longitude
+              ELSE CAST(round(TRY_CAST(longitude AS DECIMAL(18, 9)), 3) AS DOUBLE) END AS grid_lon,
          CAST(hour(signal_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
          line_number
   FROM vehicle_positions

@@ -4,6 +4,7 @@ from fleetlake.sources.responses import read_responses, split_responses, split_s
 from fleetlake.sources.tables import (
     append_stream,
     append_table,
+    checkpoint_root,
     drop_table,
     read_table,
     read_table_stream,
@@ -19,6 +20,7 @@ __all__ = [
     "append_stream",
     "append_table",
     "as_messages",
+    "checkpoint_root",
     "drop_table",
     "kafka_options",
     "publish",

@@ -23,12 +23,12 @@ def table_path(tables_dir: str, name: str, suffix: str = ".parquet") -> str:
     return f"{tables_dir.rstrip('/')}/{name}{suffix}"
 
 
-def workspace(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's tables, checkpoints and models.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    It lies under the shared folder the cluster names in
-    ``spark.checkpoint.dir``. Only a local session without that setting gets
-    a folder of its own, which also becomes its checkpoint directory.
+    Only a local session without that setting gets a folder of its own. The
+    folder also becomes the context's checkpoint directory, which
+    ``DataFrame.checkpoint`` writes to.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
@@ -37,8 +37,14 @@ def workspace(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         root = tempfile.mkdtemp(prefix="fleetlake-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/fleetlake/{purpose}-{uuid.uuid4().hex[:12]}"
+    return root.rstrip("/")
+
+
+def workspace(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's tables, checkpoints and models, under :func:`checkpoint_root`."""
+    return f"{checkpoint_root(spark)}/fleetlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:

@@ -70,7 +70,7 @@ def topic_to_bronze(
 
 def bronze_to_silver(
     spark: SparkSession,
-    bronze_path: str,
+    bronze_path: str | list[str],
     silver_path: str,
     checkpoint: str,
     as_of: str | dt.datetime | None = None,
@@ -81,12 +81,17 @@ def bronze_to_silver(
 ) -> StreamingQuery:
     """Turn new bronze rows into silver pings, never repeating a key across runs.
 
-    Rows are parsed, filtered for position and freshness and only then
-    deduplicated. The default watermark is just wider than the freshness
+    Several bronze folders (such as a read-only history and the folder new
+    messages land in) are read as one stream. Rows are parsed, filtered for
+    position and freshness and only then deduplicated. The default watermark is just wider than the freshness
     window, so it evicts old keys from state without dropping any ping the
     freshness rule accepts; ``None`` keeps every key in state for ever.
     """
-    bronze = tables.read_table_stream(spark, bronze_path, schemas.BRONZE, max_files_per_trigger=max_files_per_trigger)
+    paths = [bronze_path] if isinstance(bronze_path, str) else list(bronze_path)
+    parts = [tables.read_table_stream(spark, p, schemas.BRONZE, max_files_per_trigger=max_files_per_trigger) for p in paths]
+    bronze = parts[0]
+    for part in parts[1:]:
+        bronze = bronze.unionByName(part)
     if watermark_delay == "safe":
         watermark_delay = cleanse.safe_watermark_delay(max_age_days)
     pings = cleanse.valid_pings(bronze, as_of, max_age_days)
