@@ -12,6 +12,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -47,6 +49,24 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/fleetlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def with_row_id(df: DataFrame, name: str = "_row_id") -> DataFrame:
+    """Add a row identity that stays the same when a task is retried.
+
+    For a file-backed DataFrame it is the row's source file (a 64-bit hash of
+    its path) and position in that file. Other inputs get a generated id and
+    are checkpointed, so that every later read sees the same ids.
+    """
+    try:
+        source = F.struct(
+            F.xxhash64(F.col("_metadata.file_path")).alias("file"),
+            F.col("_metadata.row_index").alias("row"),
+        )
+        return df.withColumn(name, source)
+    except AnalysisException:
+        checkpoint_root(df.sparkSession)
+        return df.withColumn(name, F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Snapshot scan of a table."""
     return spark.read.format(fmt).load(path)
