@@ -37,9 +37,13 @@ def split_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.split_responses(polls, keep=["poll_id"])
 
 
+def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.spread(load(spark, tables_dir, BRONZE_TABLE))
+
+
 def parse_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ping fields for every bronze row, with no filtering."""
-    return cleanse.parse_pings(load(spark, tables_dir, BRONZE_TABLE))
+    return cleanse.parse_pings(_bronze(spark, tables_dir))
 
 
 def rebuild_silver(bronze: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -52,7 +56,7 @@ def silver_rebuild(
 ) -> DataFrame:
     """Replace the silver table with a batch rebuild from all of bronze."""
     path = f"{output_dir(spark, out_dir, 'silver')}/silver"
-    tables.replace_table(rebuild_silver(load(spark, tables_dir, BRONZE_TABLE), as_of), path)
+    tables.replace_table(rebuild_silver(_bronze(spark, tables_dir), as_of), path)
     return tables.read_table(spark, path)
 
 
@@ -61,15 +65,14 @@ def bronze_rejects(
 ) -> DataFrame:
     """Write every bronze row silver does not keep, with its reason, to a quarantine table."""
     path = f"{output_dir(spark, out_dir, 'quarantine')}/bronze_rejects"
-    classified = cleanse.classify_bronze(load(spark, tables_dir, BRONZE_TABLE), as_of)
+    classified = cleanse.classify_bronze(_bronze(spark, tables_dir), as_of)
     tables.replace_table(cleanse.bronze_rejects(classified), path)
     return tables.read_table(spark, path)
 
 
 def bronze_reject_counts(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rows per validation outcome of one silver run: each reject reason and ``kept``."""
-    classified = cleanse.classify_bronze(load(spark, tables_dir, BRONZE_TABLE), as_of)
-    return cleanse.reject_counts(classified)
+    return cleanse.outcome_counts(_bronze(spark, tables_dir), as_of)
 
 
 def polls_to_silver(

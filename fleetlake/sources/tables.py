@@ -67,6 +67,19 @@ def with_row_id(df: DataFrame, name: str = "_row_id") -> DataFrame:
         return df.withColumn(name, F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input over at least ``min_partitions`` tasks.
+
+    Parquet cannot split a row group, so a few large row groups would leave
+    CPU-heavy parsing to a few tasks. An input that already has enough
+    partitions (any large table) is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Snapshot scan of a table."""
     return spark.read.format(fmt).load(path)

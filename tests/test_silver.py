@@ -163,3 +163,10 @@ def test_classification_is_independent_of_partitioning(spark, data_dir):
     a = cleanse.reject_counts(cleanse.classify_bronze(bronze, AS_OF)).collect()
     b = cleanse.reject_counts(cleanse.classify_bronze(bronze.repartition(7), AS_OF)).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_outcome_counts_equal_labelled_counts(spark, data_dir):
+    bronze = spark.read.parquet(f"{data_dir}/odd/raw_pings.parquet")
+    direct = cleanse.outcome_counts(bronze, AS_OF).collect()
+    labelled = cleanse.reject_counts(cleanse.classify_bronze(bronze, AS_OF)).collect()
+    assert sorted(direct) == sorted(labelled)
