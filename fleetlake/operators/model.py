@@ -169,12 +169,20 @@ def predict(model: PipelineModel, df: DataFrame, prediction_col: str = "predicti
 
 
 def evaluate(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """RMSE and R-squared (1 - SSE/SST) of the predictions, in one pass."""
+    """RMSE and R-squared (1 - SSE/SST) of the predictions, in one pass.
+
+    With constant labels (SST of 0) R-squared is NaN for a perfect fit and
+    minus infinity otherwise, as in Spark's regression metrics.
+    """
     err = F.col(label) - F.col(prediction)
-    return predictions.agg(
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(1.0) - F.avg(err * err) / F.var_pop(label)).alias("r2"),
+    sums = predictions.agg(F.avg(err * err).alias("mse"), F.var_pop(label).alias("var"))
+    mse, var = F.col("mse"), F.col("var")
+    r2 = (
+        F.when(var > 0, F.lit(1.0) - mse / var)
+        .when(mse > 0, F.lit(float("-inf")))
+        .otherwise(F.lit(float("nan")))
     )
+    return sums.select(F.sqrt(mse).alias("rmse"), r2.alias("r2"))
 
 
 def best_params(model: PipelineModel) -> tuple[int, int]:
