@@ -125,7 +125,7 @@ def tune(
     max_depth: Sequence[int] = MAX_DEPTH,
     folds: int = FOLDS,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> TuningResult:
     """Cross-validate every setting on ``train`` and refit the best on all of it.
 

@@ -86,7 +86,7 @@ def train_density_model(
     tables_dir: str,
     day: str = DEFAULT_DAY,
     seed: int = density.SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> TrainingRun:
     """Split, cross-validate, refit the best setting and score the test part."""
     return train_on_silver(spark, load(spark, tables_dir, SILVER_TABLE), day, seed, parallelism)
@@ -97,7 +97,7 @@ def train_on_silver(
     silver: DataFrame,
     day: str = DEFAULT_DAY,
     seed: int = density.SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> TrainingRun:
     """:func:`train_density_model` on a given silver table."""
     tagged = stored_split(spark, silver, day, seed)
