@@ -95,15 +95,24 @@ def with_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED, keys: Sequen
     return df.withColumn(fold_col, fold)
 
 
-def density_pipeline(seed: int = SEED, **forest_params) -> tuple[Pipeline, RandomForestRegressor]:
-    """Feature assembly and a random forest, from plain feature columns.
+def assemble_features(cols: Sequence[str] = FEATURES, output: str = "features") -> VectorAssembler:
+    """Pack the unscaled feature columns into one vector.
 
-    Null features are kept (as NaN) by the assembler so that scoring never
-    fails; callers null out such predictions.
+    Null features are kept (as NaN) so that scoring never fails; callers null
+    out such predictions.
     """
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    forest = RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed, **forest_params)
-    return Pipeline(stages=[assembler, forest]), forest
+    return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="keep")
+
+
+def density_regressor(seed: int = SEED, **params) -> RandomForestRegressor:
+    """Random-forest regression of the density label; other settings are MLlib defaults."""
+    return RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed, **params)
+
+
+def density_pipeline(seed: int = SEED, **forest_params) -> tuple[Pipeline, RandomForestRegressor]:
+    """Feature assembly and the forest, so the model takes plain feature columns."""
+    forest = density_regressor(seed, **forest_params)
+    return Pipeline(stages=[assemble_features(), forest]), forest
 
 
 def param_grid(forest: RandomForestRegressor, num_trees: Sequence[int] = NUM_TREES, max_depth: Sequence[int] = MAX_DEPTH) -> list[dict]:

@@ -187,6 +187,6 @@ def heatmap_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Exact heatmap of every day with its date, stored partitioned by date."""
     path = f"{output_dir(spark, out_dir, 'gold')}/heatmap_by_date"
     heatmap = aggregates.grid_heatmap(_silver(spark, tables_dir), exact=True, by_date=True)
-    tables.write_by_date(heatmap, path)
+    tables.write_by_date(heatmap, path, spread_by=["hour_of_day"])
     return spark.read.schema(HEATMAP_BY_DAY).parquet(path).select(*HEATMAP_BY_DAY.fieldNames())
 

@@ -107,9 +107,14 @@ def read_table_stream(
 
 
 def _is_single_file(spark: SparkSession, path: str, fmt: str) -> bool:
+    """Whether ``path`` names one file rather than a folder: a single status call."""
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is not None:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
     files = spark.read.format(fmt).load(path).inputFiles()
-    target = path.rstrip("/")
-    return len(files) == 1 and files[0].rstrip("/").endswith(target)
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def replace_table(
@@ -131,10 +136,22 @@ def replace_table(
     writer.save(path)
 
 
-def write_by_date(df: DataFrame, path: str, partition_col: str = "date", fmt: str = DEFAULT_FORMAT) -> None:
-    """Store a table partitioned by date; a rerun replaces only the dates it writes."""
+def write_by_date(
+    df: DataFrame,
+    path: str,
+    partition_col: str = "date",
+    fmt: str = DEFAULT_FORMAT,
+    spread_by: list[str] | None = None,
+) -> None:
+    """Store a table partitioned by date; a rerun replaces only the dates it writes.
+
+    Rows are first hash-partitioned on the date (and ``spread_by``, such as the
+    hour), so each task writes few date folders: the file count follows the
+    number of (date, spread) groups instead of tasks times dates.
+    """
     (
-        df.write.format(fmt)
+        df.repartition(partition_col, *(spread_by or []))
+        .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
