@@ -37,14 +37,41 @@ def successful(status: Column | str = "http_status") -> Column:
     return s.between(200, 299)
 
 
+# Bare non-finite numbers (NaN, Infinity) are not standard JSON. The parser
+# accepts them, but writing an element back to text would quote them and turn
+# the number into a string. They are marked before the split and restored
+# after it, so an element keeps them bare. The marker is a string starting
+# with an escaped NUL character, which no payload text contains.
+_BARE_NON_FINITE = r"(?<=[:\[,]\s{0,16})(NaN|-?Infinity)(?=\s*[,}\]])"
+_MARKED_NON_FINITE = r'"\\u0000(NaN|-?Infinity)"'
+
+
+def _mark_non_finite(body: Column) -> Column:
+    return F.when(
+        body.rlike("NaN|Infinity"), F.regexp_replace(body, _BARE_NON_FINITE, '"\\\\u0000$1"')
+    ).otherwise(body)
+
+
+def _restore_non_finite(element: Column) -> Column:
+    return F.when(
+        element.contains("\\u0000"), F.regexp_replace(element, _MARKED_NON_FINITE, "$1")
+    ).otherwise(element)
+
+
 def result_elements(body: Column | str) -> Column:
     """The body's top-level ``result`` array with elements as JSON text.
 
     Null when the body is null or not JSON, or when ``result`` is missing or
-    is not an array, so such answers explode to no rows.
+    is not an array, so such answers explode to no rows. Elements are
+    re-serialised by the JSON parser (number format and spacing may change),
+    keeping bare NaN and Infinity values bare.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, _ENVELOPE, {"mode": "PERMISSIVE"}).getField("result")
+    marked = F.from_json(_mark_non_finite(b), _ENVELOPE, {"mode": "PERMISSIVE"}).getField("result")
+    # A marker matched inside a string value always breaks the body's syntax;
+    # such (rare) bodies, and bodies without a result array, are parsed as sent.
+    plain = F.from_json(b, _ENVELOPE, {"mode": "PERMISSIVE"}).getField("result")
+    return F.coalesce(F.transform(marked, _restore_non_finite), plain)
 
 
 def split_responses(
