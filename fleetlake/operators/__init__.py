@@ -1,5 +1,5 @@
 """DataFrame -> DataFrame steps of the pipeline."""
 
-from fleetlake.operators import aggregates, bronze, cleanse, reports
+from fleetlake.operators import aggregates, bronze, cleanse, feed, reports
 
-__all__ = ["aggregates", "bronze", "cleanse", "reports"]
+__all__ = ["aggregates", "bronze", "cleanse", "feed", "reports"]

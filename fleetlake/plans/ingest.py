@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import bronze as bronze_ops
-from fleetlake.operators import cleanse
+from fleetlake.operators import cleanse, feed
 from fleetlake.plans.common import DEFAULT_AS_OF, load, output_dir, run_clock
 from fleetlake.sources import responses, tables
 
@@ -92,3 +92,13 @@ def polls_to_silver(
     this_run = tables.read_table(spark, bronze_path).filter(F.col("ingestion_time") == F.lit(stamp))
     tables.append_table(rebuild_silver(this_run, as_of), silver_path)
     return tables.read_table(spark, silver_path).filter(F.col("ingestion_time") == F.lit(stamp))
+
+
+def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed polls per UTC date, hour and feed: outcomes, stalled snapshots and pings.
+
+    Watches the poller that fills ``feed_polls``: answers with pings, empty
+    answers, 2xx answers without a result array, failed polls, and 2xx bodies
+    that repeat the feed's previous snapshot.
+    """
+    return feed.feed_health(load(spark, tables_dir, POLLS_TABLE))

@@ -65,3 +65,39 @@ def test_polls_to_silver_matches_python(spark, polls_case):
     ]
     assert normalized_rows(got_rows) == normalized_rows(list(silver.values()))
     assert len({r.ingestion_time for r in got}) <= 1
+
+
+def test_feed_health_matches_python(spark, polls_case):
+    tables_dir, polls = polls_case
+    expected = {}
+    previous = {}
+    for poll in sorted(polls, key=lambda p: (p.vehicle_type, p.polled_at)):
+        ts = poll.polled_at.astimezone(dt.timezone.utc) if poll.polled_at.tzinfo else poll.polled_at
+        key = (ts.date(), ts.hour, poll.vehicle_type)
+        row = expected.setdefault(key, {"polls": 0, "rows": 0, "empty": 0, "unparseable": 0, "error": 0, "repeated": 0, "pings": 0})
+        row["polls"] += 1
+        ok = 200 <= poll.http_status <= 299
+        obj = bruteforce.parse_object(poll.body) if ok else None
+        result = obj.get("result") if obj is not None else None
+        if not ok:
+            row["error"] += 1
+        elif not isinstance(result, list):
+            row["unparseable"] += 1
+        elif not result:
+            row["empty"] += 1
+        else:
+            row["rows"] += 1
+        if ok and isinstance(result, list):
+            row["pings"] += len(result)
+        body = poll.body if ok else None
+        if body is not None and previous.get(poll.vehicle_type) == body:
+            row["repeated"] += 1
+        previous[poll.vehicle_type] = body
+    got = {
+        (r.date, r.hour_of_day, r.vehicle_type): {
+            "polls": r.polls, "rows": r.rows_polls, "empty": r.empty_polls, "unparseable": r.unparseable_polls,
+            "error": r.error_polls, "repeated": r.repeated_snapshots, "pings": r.pings,
+        }
+        for r in ingest.feed_health(spark, tables_dir).collect()
+    }
+    assert got == expected
