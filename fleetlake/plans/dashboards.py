@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import aggregates, reports
+from fleetlake.operators import aggregates, reports, tracks
 from fleetlake.plans.common import DEFAULT_DAY, load
 
 SILVER_TABLE = "vehicle_positions"
@@ -169,3 +169,15 @@ def depot_cells(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, ma
 def implausible_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver pings with NaN, out-of-range or zero coordinates."""
     return reports.implausible_positions(load(spark, tables_dir, SILVER_TABLE))
+
+
+def vehicle_jumps(
+    spark: SparkSession, tables_dir: str, max_speed_kmh: float = 150.0, bucket_seconds: int = 3600
+) -> DataFrame:
+    """Silver pings whose implied speed from the vehicle's previous fix is impossible.
+
+    Complements :func:`implausible_positions`: coordinates that are valid on
+    their own but mean a jump no bus or tram can make, such as a GPS glitch
+    or a vehicle number typed wrong.
+    """
+    return tracks.vehicle_jumps(load(spark, tables_dir, SILVER_TABLE), max_speed_kmh, bucket_seconds)
