@@ -17,6 +17,11 @@ from fleetlake.functions.grid import DEFAULT_DECIMALS, grid_coordinate
 from fleetlake.functions.timebuckets import on_utc_day, utc_date, utc_hour
 
 DEFAULT_RSD = 0.05
+# Vehicles per line and hour can reach the size of a line's fleet, so their
+# sketch keeps a 2% relative error (4096 registers, about 3 KB per group); line-hour
+# groups are few. Lines per cell stay small, where 5% sketches (about 400 bytes per
+# group, for millions of cell-hours) count almost exactly.
+VEHICLES_RSD = 0.02
 
 
 def on_day(df: DataFrame, day: str | dt.date, ts: str = "signal_timestamp") -> DataFrame:
@@ -47,7 +52,7 @@ def line_hour_stats(
     silver: DataFrame,
     day: str | dt.date | None = None,
     exact: bool = False,
-    rsd: float = DEFAULT_RSD,
+    rsd: float = VEHICLES_RSD,
 ) -> DataFrame:
     """Pings and distinct vehicles per UTC date, hour and line.
 

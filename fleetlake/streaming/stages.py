@@ -106,7 +106,7 @@ def live_line_hour_stats(
     silver_path: str,
     results_path: str,
     checkpoint: str,
-    rsd: float = aggregates.DEFAULT_RSD,
+    rsd: float = aggregates.VEHICLES_RSD,
     watermark_delay: str | None = None,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
