@@ -55,7 +55,9 @@ def with_previous_fix(fixes: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     buckets = keyed.groupBy("vehicle_id", "_bucket").agg(last_fix.alias("_last"))
     by_vehicle = Window.partitionBy("vehicle_id").orderBy("_bucket")
     carried = buckets.select("vehicle_id", "_bucket", F.lag("_last").over(by_vehicle).alias("_carry"))
-    joined = sequenced.join(carried, ["vehicle_id", "_bucket"], "left")
+    # One carried row per vehicle and bucket grows with the data: a sort-merge
+    # join that reuses the window's partitioning of the fixes, never a broadcast.
+    joined = sequenced.join(carried.hint("merge"), ["vehicle_id", "_bucket"], "left")
     first = F.col("_prev_ts").isNull()
     return joined.select(
         *fixes.columns,
