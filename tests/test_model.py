@@ -48,6 +48,7 @@ def test_split_is_disjoint_complete_and_near_80_percent(spark, data_dir):
 
 
 def test_metrics_match_their_formulas(spark):
+    # Made-up labels and predictions.
     df = spark.createDataFrame([(1.0, 1.5), (2.0, 2.0), (4.0, 3.0), (5.0, 5.5)], "label double, prediction double")
     got = density.evaluate(df).first()
     labels, preds = [1.0, 2.0, 4.0, 5.0], [1.5, 2.0, 3.0, 5.5]

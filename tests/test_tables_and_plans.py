@@ -106,6 +106,7 @@ def test_grid_rounding_is_half_away_from_zero(spark, value, expected):
 
 
 def test_hour_and_day_boundaries(spark):
+    # Made-up pings one second either side of midnight.
     rows = [(dt.datetime(2025, 11, 20, 23, 59, 59, tzinfo=dt.timezone.utc),), (dt.datetime(2025, 11, 21, 0, 0, 0, tzinfo=dt.timezone.utc),)]
     df = spark.createDataFrame(rows, "signal_timestamp timestamp").withColumns(
         {"line_number": F.lit("1"), "vehicle_id": F.lit("v")}
@@ -115,6 +116,7 @@ def test_hour_and_day_boundaries(spark):
 
 
 def test_line_order_is_by_text_with_null_first(spark):
+    # Made-up statistics rows for four lines.
     rows = [(dt.date(2025, 11, 20), 0, line, 1, 1) for line in ["9", "10", "N1", None]]
     stats = spark.createDataFrame(rows, "date date, hour_of_day int, line_number string, total_signals_count bigint, active_vehicles_count bigint")
     assert [r.line_number for r in reports.sorted_preview(stats).collect()] == [None, "10", "9", "N1"]
