@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.grid import DEFAULT_DECIMALS, grid_coordinate
-from fleetlake.functions.timebuckets import on_utc_day, utc_date, utc_hour
+from fleetlake import schemas
+from fleetlake.functions.timebuckets import as_day, on_utc_day, utc_date, utc_hour
 
 DEFAULT_RSD = 0.05
 # Vehicles per line and hour can reach the size of a line's fleet, so their
@@ -25,7 +26,13 @@ VEHICLES_RSD = 0.02
 
 
 def on_day(df: DataFrame, day: str | dt.date, ts: str = "signal_timestamp") -> DataFrame:
-    """Rows whose timestamp falls on ``day`` in UTC (a pushed-down range filter)."""
+    """Rows whose timestamp falls on ``day`` in UTC (a pushed-down range filter).
+
+    On stored silver, which is partitioned by signal date, the date filter
+    also prunes every other day's folder before any file is opened.
+    """
+    if schemas.SILVER_DATE in df.columns:
+        df = df.filter(F.col(schemas.SILVER_DATE) == F.lit(as_day(day)))
     return df.filter(on_utc_day(ts, day))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake import schemas
 from fleetlake.operators import bronze as bronze_ops
 from fleetlake.operators import cleanse, feed
 from fleetlake.plans.common import DEFAULT_AS_OF, load, output_dir, run_clock
@@ -56,8 +57,13 @@ def silver_rebuild(
 ) -> DataFrame:
     """Replace the silver table with a batch rebuild from all of bronze."""
     path = f"{output_dir(spark, out_dir, 'silver')}/silver"
-    tables.replace_table(rebuild_silver(_bronze(spark, tables_dir), as_of), path)
-    return tables.read_table(spark, path)
+    cleanse.write_silver(rebuild_silver(_bronze(spark, tables_dir), as_of), path)
+    return read_silver(spark, path)
+
+
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Stored silver in its own columns, without the date partition column."""
+    return tables.read_table(spark, path).select(*schemas.SILVER_COLUMNS)
 
 
 def bronze_rejects(
@@ -90,8 +96,8 @@ def polls_to_silver(
     messages = responses.split_successful(load(spark, tables_dir, POLLS_TABLE))
     tables.append_table(bronze_ops.messages_to_bronze(messages, stamp), bronze_path)
     this_run = tables.read_table(spark, bronze_path).filter(F.col("ingestion_time") == F.lit(stamp))
-    tables.append_table(rebuild_silver(this_run, as_of), silver_path)
-    return tables.read_table(spark, silver_path).filter(F.col("ingestion_time") == F.lit(stamp))
+    cleanse.write_silver(rebuild_silver(this_run, as_of), silver_path, mode="append")
+    return read_silver(spark, silver_path).filter(F.col("ingestion_time") == F.lit(stamp))
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.plans.common import DEFAULT_AS_OF, output_dir
+from fleetlake.plans.ingest import read_silver
 from fleetlake.sources import tables
 from fleetlake.sources.tables import table_path
 from fleetlake.streaming import stages
@@ -41,7 +42,7 @@ def bronze_to_silver(
     stages.bronze_to_silver(
         spark, table_path(tables_dir, "raw_pings"), silver, f"{lake}/_checkpoints/silver", as_of=as_of
     )
-    return tables.read_table(spark, silver)
+    return read_silver(spark, silver)
 
 
 def topic_to_silver(
@@ -54,7 +55,7 @@ def topic_to_silver(
         spark, bronze, f"{lake}/_checkpoints/bronze", topic_landing=table_path(tables_dir, "topic_records")
     )
     stages.bronze_to_silver(spark, bronze, silver, f"{lake}/_checkpoints/silver", as_of=as_of)
-    return tables.read_table(spark, silver)
+    return read_silver(spark, silver)
 
 
 def live_line_hour_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -72,6 +72,10 @@ SILVER_COLUMNS = [f.name for f in SILVER.fields]
 # Silver is unique on this key; null vehicles compare equal.
 PING_KEY = ["vehicle_id", "signal_timestamp"]
 
+# Stored silver is partitioned by the UTC date of the signal, so one-day reads
+# skip every other day's files.
+SILVER_DATE = "signal_date"
+
 LINE_HOUR_STATS = T.StructType(
     [
         T.StructField("date", T.DateType()),

@@ -122,15 +122,19 @@ def replace_table(
     path: str,
     fmt: str = DEFAULT_FORMAT,
     sort_by: list[str] | None = None,
+    partition_by: list[str] | None = None,
 ) -> None:
     """Replace a table's data and schema with ``df``.
 
     ``sort_by`` stores rows in that order (a range shuffle, then a sort);
     readers of plain files get no order guarantee beyond that.
+    ``partition_by`` stores one folder per value of those columns.
     """
     if sort_by:
         df = df.orderBy(*sort_by)
     writer = df.write.format(fmt).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
     writer.save(path)
@@ -159,9 +163,12 @@ def write_by_date(
     )
 
 
-def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
     """Append a batch to a table."""
-    df.write.format(fmt).mode("append").save(path)
+    writer = df.write.format(fmt).mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
 
 
 def append_stream(
@@ -170,6 +177,7 @@ def append_stream(
     checkpoint: str,
     fmt: str = DEFAULT_FORMAT,
     query_name: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> DataStreamWriter:
     """Writer that appends a stream to a table exactly once.
 
@@ -185,6 +193,8 @@ def append_stream(
     )
     if query_name:
         writer = writer.queryName(query_name)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer
 
 

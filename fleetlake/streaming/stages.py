@@ -83,10 +83,10 @@ def bronze_to_silver(
 
     Several bronze folders (such as a read-only history and the folder new
     messages land in) are read as one stream. Rows are parsed, filtered for
-    position and freshness and only then deduplicated. The default watermark
-    is just wider than the freshness window, so it evicts old keys from state
-    without dropping any ping the freshness rule accepts; ``None`` keeps every
-    key in state for ever.
+    position and freshness and only then deduplicated, and stored partitioned
+    by signal date. The default watermark is just wider than the freshness
+    window, so it evicts old keys from state without dropping any ping the
+    freshness rule accepts; ``None`` keeps every key in state for ever.
     """
     paths = [bronze_path] if isinstance(bronze_path, str) else list(bronze_path)
     parts = [tables.read_table_stream(spark, p, schemas.BRONZE, max_files_per_trigger=max_files_per_trigger) for p in paths]
@@ -97,7 +97,9 @@ def bronze_to_silver(
         watermark_delay = cleanse.safe_watermark_delay(max_age_days)
     pings = cleanse.valid_pings(bronze, as_of, max_age_days)
     silver = cleanse.dedupe_stream(pings, watermark_delay=watermark_delay).select(*schemas.SILVER_COLUMNS)
-    writer = tables.append_stream(silver, silver_path, checkpoint)
+    writer = tables.append_stream(
+        cleanse.with_signal_date(silver), silver_path, checkpoint, partition_by=[schemas.SILVER_DATE]
+    )
     return run_available(writer, processing_time=processing_time)
 
 

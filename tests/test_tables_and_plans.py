@@ -9,6 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import normalized_rows
+
 from fleetlake.operators import aggregates, reports
 from fleetlake.plans import dashboards, gold, ingest
 from fleetlake.sources import responses, tables
@@ -138,3 +140,16 @@ def test_split_responses_edge_cases(spark):
     assert sorted(got) == [(1, 0, ""), (1, 1, '{"Lines":"1"}'), (7, 0, '{"Lines":"2"}')]
     published = [r.value for r in responses.split_successful(polls).collect()]
     assert sorted(published) == ["", '{"Lines":"1"}']
+
+
+def test_stored_silver_prunes_days(spark, sf0001):
+    from fleetlake.plans import ingest
+
+    out = tempfile.mkdtemp(prefix="run-")
+    rebuilt = ingest.silver_rebuild(spark, sf0001, out_dir=out)
+    stored = tables.read_table(spark, f"{out}/silver")
+    assert "signal_date" in stored.columns and rebuilt.columns == stored.columns[:7]
+    stats = aggregates.line_hour_stats(stored, "2025-11-20", exact=True)
+    assert "PartitionFilters: [isnotnull(signal_date" in _plan(stats)
+    expected = aggregates.line_hour_stats(rebuilt, "2025-11-20", exact=True)
+    assert normalized_rows(stats.collect()) == normalized_rows(expected.collect())
