@@ -33,7 +33,7 @@ def output_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
 
 
 def run_clock() -> dt.datetime:
-    """The current time in UTC, truncated to microseconds."""
+    """The current time in UTC, as one value shared by a whole run."""
     return dt.datetime.now(dt.timezone.utc)
 
 

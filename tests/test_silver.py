@@ -71,6 +71,7 @@ def test_reject_reasons_match_python_rules(spark, bronze_case):
     assert got_counter == expected
     counts = {r.reason: r.row_count for r in ingest.bronze_reject_counts(spark, tables_dir).collect()}
     assert counts == dict(collections.Counter(reasons))
+    assert set(counts) <= set(cleanse.REJECT_REASONS) | {cleanse.KEPT}
     assert sum(counts.values()) == len(rows)
     assert counts["kept"] == len(silver)
 
