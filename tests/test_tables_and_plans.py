@@ -153,3 +153,12 @@ def test_stored_silver_prunes_days(spark, sf0001):
     assert "PartitionFilters: [isnotnull(signal_date" in _plan(stats)
     expected = aggregates.line_hour_stats(rebuilt, "2025-11-20", exact=True)
     assert normalized_rows(stats.collect()) == normalized_rows(expected.collect())
+
+
+def test_payload_is_parsed_once(spark, sf001):
+    from fleetlake.plans import ingest as ingest_jobs
+
+    bronze = spark.read.parquet(f"{sf001}/raw_pings.parquet")
+    plan = _plan(ingest_jobs.rebuild_silver(bronze))
+    assert plan.count("from_json(StructField(Lines") == 1
+    assert "Generate inline" in plan
