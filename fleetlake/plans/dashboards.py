@@ -102,6 +102,15 @@ WITH heatmap AS ({_DAY_CELLS_SQL})
 SELECT * FROM heatmap WHERE traffic_density >= 50
 """
 
+# One frame per hour: the hour's cells sorted by latitude, then longitude.
+DENSITY_FRAMES_SQL = f"""
+WITH heatmap AS ({_DAY_CELLS_SQL})
+SELECT hour_of_day,
+       list({{'grid_lat': grid_lat, 'grid_lon': grid_lon, 'traffic_density': traffic_density,
+              'distinct_lines_count': distinct_lines_count}} ORDER BY grid_lat, grid_lon) AS cells
+FROM heatmap GROUP BY hour_of_day
+"""
+
 # Silver pings with impossible coordinates and the first issue found.
 IMPLAUSIBLE_POSITIONS_SQL = """
 SELECT vehicle_id, signal_timestamp, line_number, latitude, longitude,

@@ -83,6 +83,24 @@ FROM cells
 GROUP BY ALL
 """
 
+# Rows of both registered gold tables: one per line-hour and per cell-hour of the day.
+GOLD_TABLE_REGISTRATION_SQL = """
+SELECT 'gold_operational_stats' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM (SELECT DISTINCT hour(signal_timestamp AT TIME ZONE 'UTC') AS h, line_number
+      FROM vehicle_positions
+      WHERE CAST(signal_timestamp AT TIME ZONE 'UTC' AS DATE) = DATE '2025-11-20')
+UNION ALL
+SELECT 'gold_spatial_heatmap', CAST(count(*) AS BIGINT)
+FROM (SELECT DISTINCT
+             CASE WHEN regexp_matches(CAST(latitude AS VARCHAR), '(?i)nan|inf') THEN 'nan'
+                  ELSE CAST(round(TRY_CAST(latitude AS DECIMAL(18, 9)), 3) AS VARCHAR) END AS grid_lat,
+             CASE WHEN regexp_matches(CAST(longitude AS VARCHAR), '(?i)nan|inf') THEN 'nan'
+                  ELSE CAST(round(TRY_CAST(longitude AS DECIMAL(18, 9)), 3) AS VARCHAR) END AS grid_lon,
+             hour(signal_timestamp AT TIME ZONE 'UTC') AS h
+      FROM vehicle_positions
+      WHERE CAST(signal_timestamp AT TIME ZONE 'UTC' AS DATE) = DATE '2025-11-20')
+"""
+
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, SILVER_TABLE)

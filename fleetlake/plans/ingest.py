@@ -22,8 +22,7 @@ from fleetlake.sources import responses, tables
 BRONZE_TABLE = "raw_pings"
 POLLS_TABLE = "feed_polls"
 
-# One row per element of every landed response's result array.
-SPLIT_RESPONSES_SQL = """
+
 SELECT poll_id, CAST(i - 1 AS INTEGER) AS element_index,
        coalesce(CAST(json_extract(body, '$.result[' || (i - 1) || ']') AS VARCHAR), '') AS element
 FROM feed_polls,

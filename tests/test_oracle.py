@@ -20,6 +20,8 @@ CASES = [
     (dashboards.depot_cells, dashboards.DEPOT_CELLS_SQL),
     (dashboards.implausible_positions, dashboards.IMPLAUSIBLE_POSITIONS_SQL),
     (training.density_training_set, training.DENSITY_TRAINING_SET_SQL),
+    (gold.gold_table_registration, gold.GOLD_TABLE_REGISTRATION_SQL),
+    (dashboards.density_frames, dashboards.DENSITY_FRAMES_SQL),
 ]
 
 
