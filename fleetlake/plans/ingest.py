@@ -23,14 +23,6 @@ BRONZE_TABLE = "raw_pings"
 POLLS_TABLE = "feed_polls"
 
 
-SELECT poll_id, CAST(i - 1 AS INTEGER) AS element_index,
-       coalesce(CAST(json_extract(body, '$.result[' || (i - 1) || ']') AS VARCHAR), '') AS element
-FROM feed_polls,
-     range(1, CAST(json_array_length(body, '$.result') AS BIGINT) + 1) AS t(i)
-WHERE json_valid(body) AND json_type(body, '$.result') = 'ARRAY'
-"""
-
-
 def split_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed response split into one row per result element, any status."""
     polls = load(spark, tables_dir, POLLS_TABLE)
