@@ -89,6 +89,21 @@ def split_sizes(tagged: DataFrame, part_col: str = "part") -> DataFrame:
     )
 
 
+def fixed_layout(df: DataFrame, partitions: int, keys: Sequence[str] = FEATURES) -> DataFrame:
+    """Hash-partition by the row key and sort each partition by it.
+
+    The forest draws its bootstrap samples per partition in row order, so a
+    layout that depends only on the data (not on the cluster or on shuffle
+    arrival order) keeps a seeded model repeatable.
+    """
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
+def layout_partitions(rows: int, rows_per_partition: int = 2000, max_partitions: int = 64) -> int:
+    """Partitions for a training set of ``rows`` rows: enough for parallel tree building."""
+    return max(1, min(max_partitions, -(-rows // rows_per_partition)))
+
+
 def with_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED, keys: Sequence[str] = FEATURES, fold_col: str = "fold") -> DataFrame:
     """Add a cross-validation fold number 0..folds-1 from a seeded hash."""
     fold = F.pmod(F.xxhash64(F.lit(seed + 1), *keys), F.lit(folds)).cast("int")

@@ -57,9 +57,15 @@ def density_training_set(
 
 
 def stored_split(spark: SparkSession, silver: DataFrame, day: str = DEFAULT_DAY, seed: int = density.SEED) -> DataFrame:
-    """The tagged training set, checkpointed so that every fit reads stored rows."""
+    """The tagged training set, checkpointed so that every fit reads stored rows.
+
+    Its layout follows the data only: a partition count from the row count,
+    hash-partitioned and sorted by cell and hour.
+    """
     tables.checkpoint_root(spark)
-    return density.with_split(training_set(silver, day), seed=seed).checkpoint(eager=True)
+    tagged = density.with_split(training_set(silver, day), seed=seed).checkpoint(eager=True)
+    partitions = density.layout_partitions(tagged.count())
+    return density.fixed_layout(tagged, partitions).checkpoint(eager=True)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, seed: int = density.SEED) -> DataFrame:
