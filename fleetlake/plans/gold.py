@@ -1,5 +1,5 @@
-"""Gold jobs: daily fleet statistics and heatmap tables, their exact
-references, multi-day tables partitioned by date, and catalog registration.
+"""Gold jobs: daily fleet statistics and heatmap tables, their exact-count
+versions, multi-day tables partitioned by date, and catalog registration.
 
 All read the silver table ``vehicle_positions``. The day filter is a literal
 timestamp range, so Parquet skips row groups outside the day, and only the
@@ -20,7 +20,7 @@ SILVER_TABLE = "vehicle_positions"
 STATS_TABLE_NAME = "gold_operational_stats"
 HEATMAP_TABLE_NAME = "gold_spatial_heatmap"
 
-# Exact reference for the daily statistics, for DuckDB over vehicle_positions.
+# Exact daily statistics as DuckDB SQL over vehicle_positions, to test the Spark job.
 LINE_HOUR_STATS_EXACT_SQL = """
 SELECT CAST(signal_timestamp AT TIME ZONE 'UTC' AS DATE) AS date,
        CAST(hour(signal_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
@@ -32,7 +32,7 @@ WHERE CAST(signal_timestamp AT TIME ZONE 'UTC' AS DATE) = DATE '2025-11-20'
 GROUP BY ALL
 """
 
-# Exact reference for the daily heatmap. Coordinates go through a decimal so
+# Exact daily heatmap as DuckDB SQL. Coordinates go through a decimal so
 # that rounding works on the shortest decimal form, as Spark's round does;
 # NaN is found by its text, since DuckDB's isnan misses some stored NaNs.
 GRID_HEATMAP_EXACT_SQL = """
