@@ -54,7 +54,7 @@ def silver_rebuild(
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver in its own columns, without the date partition column."""
-    return tables.read_table(spark, path).select(*schemas.SILVER_COLUMNS)
+    return tables.read_table(spark, path, schema=schemas.SILVER).select(*schemas.SILVER_COLUMNS)
 
 
 def bronze_rejects(

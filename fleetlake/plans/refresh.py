@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake import schemas
 from fleetlake.plans import gold, training
 from fleetlake.plans.common import DEFAULT_AS_OF, DEFAULT_DAY, output_dir
 from fleetlake.sources import tables
@@ -40,7 +41,7 @@ def refresh_lake(
     )
     sources = [bronze_history, bronze] if bronze_history else [bronze]
     stages.bronze_to_silver(spark, sources, silver, f"{lake}/_checkpoints/silver", as_of=as_of)
-    silver_df = tables.read_table(spark, silver)
+    silver_df = tables.read_table(spark, silver, schema=schemas.STORED_SILVER)
     paths = gold.build_gold_tables(silver_df, day, f"{lake}/gold")
     registered = gold.register_gold_tables(spark, paths)
     run = training.record_run(spark, training.train_on_silver(spark, silver_df, day), f"{lake}/models")
@@ -48,7 +49,7 @@ def refresh_lake(
     def step(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("step"), "row_count")
 
-    summary = step("bronze", tables.read_table(spark, bronze)).unionByName(step("silver", silver_df))
+    summary = step("bronze", tables.read_table(spark, bronze, schema=schemas.BRONZE)).unionByName(step("silver", silver_df))
     summary = summary.unionByName(registered.select(F.col("table_name").alias("step"), "row_count"))
     return summary.unionByName(step("model_training_rows", run.tagged))
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fleetlake import schemas
 from fleetlake.plans.common import DEFAULT_AS_OF, output_dir
 from fleetlake.plans.ingest import read_silver
 from fleetlake.sources import tables
 from fleetlake.sources.tables import table_path
 from fleetlake.streaming import stages
 
+# Messages published to a landing folder: the payload and the publish time.
+PUBLISHED = T.StructType([T.StructField("value", T.BinaryType()), T.StructField("timestamp", T.TimestampType())])
+
 
 def responses_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each ping of the landed 2xx responses as one message; returns the messages."""
@@ -20,7 +25,7 @@ def responses_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None
     stages.responses_to_topic(
         spark, table_path(tables_dir, "feed_polls"), f"{lake}/_checkpoints/topic", topic_landing=landing
     )
-    return tables.read_table(spark, landing).select(F.col("value").cast("string").alias("value"))
+    return tables.read_table(spark, landing, schema=PUBLISHED).select(F.col("value").cast("string").alias("value"))
 
 
 def topic_to_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +35,7 @@ def topic_to_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None =
     stages.topic_to_bronze(
         spark, bronze, f"{lake}/_checkpoints/bronze", topic_landing=table_path(tables_dir, "topic_records")
     )
-    return tables.read_table(spark, bronze)
+    return tables.read_table(spark, bronze, schema=schemas.BRONZE)
 
 
 def bronze_to_silver(

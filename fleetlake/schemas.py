@@ -76,6 +76,8 @@ PING_KEY = ["vehicle_id", "signal_timestamp"]
 # skip every other day's files.
 SILVER_DATE = "signal_date"
 
+STORED_SILVER = T.StructType([*SILVER.fields, T.StructField(SILVER_DATE, T.DateType())])
+
 LINE_HOUR_STATS = T.StructType(
     [
         T.StructField("date", T.DateType()),

@@ -80,9 +80,25 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Snapshot scan of a table."""
-    return spark.read.format(fmt).load(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: StructType | None = None) -> DataFrame:
+    """Snapshot scan of a table.
+
+    With ``schema`` nothing is inferred, and a table that was never written
+    or holds no rows yet (a stream that has not seen input) reads as empty
+    instead of failing.
+    """
+    if schema is None:
+        return spark.read.format(fmt).load(path)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_table_stream(
@@ -108,13 +124,10 @@ def read_table_stream(
 
 def _is_single_file(spark: SparkSession, path: str, fmt: str) -> bool:
     """Whether ``path`` names one file rather than a folder: a single status call."""
-    jvm = getattr(spark.sparkContext, "_jvm", None)
-    if jvm is not None:
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
-    files = spark.read.format(fmt).load(path).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
 
 
 def replace_table(

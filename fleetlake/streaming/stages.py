@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import schemas
@@ -147,7 +148,8 @@ def live_line_hour_stats(
 
 def current_stats(spark: SparkSession, results_path: str) -> DataFrame:
     """Latest value of every line-hour from the updates the live stage wrote."""
-    updates = spark.read.parquet(results_path)
+    update_schema = T.StructType([*schemas.LINE_HOUR_STATS.fields, T.StructField("batch_id", T.LongType())])
+    updates = tables.read_table(spark, results_path, schema=update_schema)
     latest = F.max_by(F.struct("total_signals_count", "active_vehicles_count"), "batch_id")
     return (
         updates.groupBy(*STATS_KEY)

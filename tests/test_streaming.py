@@ -135,3 +135,14 @@ def test_responses_to_topic_publishes_successful_elements(spark, sf0001):
     assert published.count() == expected.count()
     stages.responses_to_topic(spark, f"{sf0001}/feed_polls.parquet", f"{lake}/ckpt", topic_landing=f"{lake}/topic")
     assert tables.read_table(spark, f"{lake}/topic").count() == expected.count()
+
+
+def test_empty_bronze_gives_empty_silver(spark):
+    from fleetlake.plans.ingest import read_silver
+
+    lake = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([], schemas.BRONZE).write.parquet(f"{lake}/bronze")
+    stages.bronze_to_silver(spark, f"{lake}/bronze", f"{lake}/silver", f"{lake}/ckpt", as_of=AS_OF)
+    assert read_silver(spark, f"{lake}/silver").count() == 0
+    stages.live_line_hour_stats(spark, f"{lake}/silver", f"{lake}/results", f"{lake}/ckpt2")
+    assert stages.current_stats(spark, f"{lake}/results").count() == 0
