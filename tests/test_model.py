@@ -89,3 +89,14 @@ def test_tuning_scores_flag_one_lowest_setting(spark, sf0001):
     assert [(r.num_trees, r.max_depth) for r in rows] == [(20, 5), (20, 10), (50, 5), (50, 10)]
     best = [r for r in rows if r.is_best]
     assert len(best) == 1 and best[0].mean_rmse == min(r.mean_rmse for r in rows)
+
+
+def test_parked_fleet_threshold(spark):
+    from fleetlake.operators import reports
+
+    # Made-up heatmap rows at the threshold, one with a NaN coordinate.
+    rows = [(52.2, 21.0, 8, 49, 1), (52.3, 21.0, 8, 50, 1), (float("nan"), 21.0, 8, 3, 1), (0.0, 0.0, 8, 2, 1)]
+    heatmap = spark.createDataFrame(rows, "grid_lat double, grid_lon double, hour_of_day int, traffic_density bigint, distinct_lines_count bigint")
+    kept = sorted((r.grid_lat, r.label) for r in density.training_frame(heatmap).collect())
+    assert kept == [(0.0, 2.0), (52.2, 49.0)]
+    assert [r.traffic_density for r in reports.depot_cells(heatmap).collect()] == [50]
