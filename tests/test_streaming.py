@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
@@ -65,13 +66,15 @@ def test_future_ping_does_not_advance_the_watermark(spark):
     assert _vehicles(spark, silver) == ["late", "x"]
 
 
-def test_stream_keys_equal_batch_keys(spark, sf0001):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_keys_equal_batch_keys(spark, data_dir, scale):
     from fleetlake.plans import ingest
 
+    tables_dir = f"{data_dir}/{scale}"
     lake = tempfile.mkdtemp(prefix="run-")
-    stages.bronze_to_silver(spark, f"{sf0001}/raw_pings.parquet", f"{lake}/silver", f"{lake}/ckpt", as_of=AS_OF)
+    stages.bronze_to_silver(spark, f"{tables_dir}/raw_pings.parquet", f"{lake}/silver", f"{lake}/ckpt", as_of=AS_OF)
     streamed = spark.read.parquet(f"{lake}/silver")
-    batch = ingest.rebuild_silver(spark.read.parquet(f"{sf0001}/raw_pings.parquet"), AS_OF)
+    batch = ingest.rebuild_silver(spark.read.parquet(f"{tables_dir}/raw_pings.parquet"), AS_OF)
     key = ["vehicle_id", "signal_timestamp"]
     assert streamed.count() == batch.count()
     assert streamed.select(*key).exceptAll(batch.select(*key)).count() == 0
