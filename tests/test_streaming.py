@@ -149,3 +149,17 @@ def test_empty_bronze_gives_empty_silver(spark):
     assert read_silver(spark, f"{lake}/silver").count() == 0
     stages.live_line_hour_stats(spark, f"{lake}/silver", f"{lake}/results", f"{lake}/ckpt2")
     assert stages.current_stats(spark, f"{lake}/results").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_chained_streams_equal_batch_keys(spark, data_dir, scale):
+    from fleetlake.operators.bronze import to_bronze
+    from fleetlake.plans import ingest, streams
+
+    tables_dir = f"{data_dir}/{scale}"
+    streamed = streams.topic_to_silver(spark, tables_dir, out_dir=tempfile.mkdtemp(prefix="run-"))
+    records = spark.read.parquet(f"{tables_dir}/topic_records.parquet")
+    batch = ingest.rebuild_silver(to_bronze(records), AS_OF)
+    key = ["vehicle_id", "signal_timestamp"]
+    assert streamed.count() == batch.count()
+    assert streamed.select(*key).exceptAll(batch.select(*key)).count() == 0
