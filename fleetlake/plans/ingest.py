@@ -62,8 +62,7 @@ def bronze_rejects(
 ) -> DataFrame:
     """Write every bronze row silver does not keep, with its reason, to a quarantine table."""
     path = f"{output_dir(spark, out_dir, 'quarantine')}/bronze_rejects"
-    classified = cleanse.classify_bronze(_bronze(spark, tables_dir), as_of)
-    tables.replace_table(cleanse.bronze_rejects(classified), path)
+    tables.replace_table(cleanse.reject_rows(_bronze(spark, tables_dir), as_of), path)
     return tables.read_table(spark, path)
 
 
