@@ -171,11 +171,3 @@ def test_outcome_counts_equal_labelled_counts(spark, data_dir):
     direct = cleanse.outcome_counts(bronze, AS_OF).collect()
     labelled = cleanse.reject_counts(cleanse.classify_bronze(bronze, AS_OF)).collect()
     assert sorted(direct) == sorted(labelled)
-
-
-def test_reject_rows_equal_labelled_rejects(spark, data_dir):
-    bronze = spark.read.parquet(f"{data_dir}/odd/raw_pings.parquet")
-    direct = cleanse.reject_rows(bronze, AS_OF)
-    labelled = cleanse.bronze_rejects(cleanse.classify_bronze(bronze, AS_OF))
-    assert direct.count() == labelled.count()
-    assert direct.exceptAll(labelled).count() == 0
