@@ -27,6 +27,12 @@ from fleetlake.streaming.runner import run_available
 
 STATS_KEY = ["date", "hour_of_day", "line_number"]
 
+# Files read per micro-batch from a folder source. An available-now run still
+# drains the whole backlog, in batches of this size, so a first run over a
+# large history does not become one huge batch (for Kafka, pass
+# maxOffsetsPerTrigger in the options instead).
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def responses_to_topic(
     spark: SparkSession,
@@ -34,6 +40,7 @@ def responses_to_topic(
     checkpoint: str,
     topic_landing: str | None = None,
     kafka: dict[str, str] | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Publish every ping of each new 2xx response as one unkeyed message.
@@ -42,7 +49,7 @@ def responses_to_topic(
     Without a broker, messages are appended to ``topic_landing`` with the
     publish time as their record timestamp.
     """
-    polls = responses.read_responses(spark, responses_path, streaming=True)
+    polls = responses.read_responses(spark, responses_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
     messages = responses.split_successful(polls)
     if topic_landing is not None:
         records = messages.select(
@@ -60,7 +67,7 @@ def topic_to_bronze(
     checkpoint: str,
     topic_landing: str | None = None,
     kafka: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append every new topic message to bronze exactly once, duplicates kept."""
@@ -77,7 +84,7 @@ def bronze_to_silver(
     as_of: str | dt.datetime | None = None,
     max_age_days: int = cleanse.MAX_AGE_DAYS,
     watermark_delay: str | None = "safe",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Turn new bronze rows into silver pings, never repeating a key across runs.
@@ -111,7 +118,7 @@ def live_line_hour_stats(
     checkpoint: str,
     rsd: float = aggregates.VEHICLES_RSD,
     watermark_delay: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep line-hour statistics current as silver grows.

@@ -163,3 +163,13 @@ def test_chained_streams_equal_batch_keys(spark, data_dir, scale):
     key = ["vehicle_id", "signal_timestamp"]
     assert streamed.count() == batch.count()
     assert streamed.select(*key).exceptAll(batch.select(*key)).count() == 0
+
+
+def test_backlog_in_small_batches_keeps_keys_once(spark):
+    lake = tempfile.mkdtemp(prefix="run-")
+    bronze, silver, ckpt = f"{lake}/bronze", f"{lake}/silver", f"{lake}/ckpt"
+    for vehicles in (["a", "b"], ["b", "c"], ["a", "c", "d"]):
+        _land(spark, bronze, [_body(v, "2025-11-20 10:00:00") for v in vehicles])
+    query = stages.bronze_to_silver(spark, bronze, silver, ckpt, as_of=AS_OF, max_files_per_trigger=1)
+    assert query.lastProgress is not None
+    assert _vehicles(spark, silver) == ["a", "b", "c", "d"]
