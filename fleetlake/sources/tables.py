@@ -217,8 +217,14 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Expose a stored table to SQL under ``name``, taking the stored schema."""
+    """Expose a stored table to SQL under ``name``, taking the stored schema.
+
+    A table stored in partition folders (such as one partitioned by date) has
+    its partitions recovered, or it would read as empty.
+    """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING {fmt} LOCATION '{_escape(path)}'")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
 
 
 def _quote(name: str) -> str:

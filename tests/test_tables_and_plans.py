@@ -162,3 +162,12 @@ def test_payload_is_parsed_once(spark, sf001):
     plan = _plan(ingest_jobs.rebuild_silver(bronze))
     assert plan.count("from_json(StructField(Lines") == 1
     assert "Generate inline" in plan
+
+
+def test_registered_date_partitioned_table_reads_its_rows(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="run-")
+    stored = gold.heatmap_by_day(spark, sf0001, out_dir=out)
+    tables.drop_table(spark, "heatmap_by_date_check")
+    tables.register_table(spark, "heatmap_by_date_check", f"{out}/heatmap_by_date")
+    assert spark.sql("SELECT count(*) AS n FROM heatmap_by_date_check").first().n == stored.count()
+    tables.drop_table(spark, "heatmap_by_date_check")
