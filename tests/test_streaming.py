@@ -173,3 +173,19 @@ def test_backlog_in_small_batches_keeps_keys_once(spark):
     query = stages.bronze_to_silver(spark, bronze, silver, ckpt, as_of=AS_OF, max_files_per_trigger=1)
     assert query.lastProgress is not None
     assert _vehicles(spark, silver) == ["a", "b", "c", "d"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_to_bronze_matches_python_decoding(spark, data_dir, scale):
+    import collections
+
+    from fleetlake.plans import streams
+
+    tables_dir = f"{data_dir}/{scale}"
+    bronze = streams.topic_to_bronze(spark, tables_dir, out_dir=tempfile.mkdtemp(prefix="run-")).collect()
+    records = spark.read.parquet(f"{tables_dir}/topic_records.parquet").collect()
+    expected = collections.Counter(
+        (None if r.value is None else bytes(r.value).decode("utf-8", "replace"), r.timestamp) for r in records
+    )
+    assert collections.Counter((r.json_body, r.event_timestamp) for r in bronze) == expected
+    assert len({r.ingestion_time for r in bronze}) == 1
