@@ -171,3 +171,18 @@ def test_registered_date_partitioned_table_reads_its_rows(spark, sf0001):
     tables.register_table(spark, "heatmap_by_date_check", f"{out}/heatmap_by_date")
     assert spark.sql("SELECT count(*) AS n FROM heatmap_by_date_check").first().n == stored.count()
     tables.drop_table(spark, "heatmap_by_date_check")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    def run():
+        stats = normalized_rows(gold.line_hour_stats_exact(spark, sf001).collect())
+        pings = normalized_rows(ingest.parse_pings(spark, sf001).collect())
+        return stats, pings
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after == before
