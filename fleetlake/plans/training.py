@@ -113,14 +113,15 @@ def train_on_silver(
     predictions = density.predict(tuning.model, test)
     sizes = density.split_sizes(tagged).first()
     scores = density.evaluate(predictions).first()
+    num_trees, max_depth = density.best_params(tuning.model)
     metrics = {
         "total_rows": sizes.total_rows,
         "train_rows": sizes.train_rows,
         "test_rows": sizes.test_rows,
         "rmse": float(scores.rmse),
         "r2": float(scores.r2),
-        "best_num_trees": tuning.best_num_trees,
-        "best_max_depth": tuning.best_max_depth,
+        "best_num_trees": num_trees,
+        "best_max_depth": max_depth,
     }
     log.info("density model: %s", metrics)
     return TrainingRun(tagged, train, test, tuning, predictions, metrics)
