@@ -7,6 +7,7 @@ A table folder ``<tables_dir>/<name>.parquet`` is the layout of a landing zone.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import tempfile
 import uuid
@@ -74,17 +75,37 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     CPU-heavy parsing to a few tasks. An input that already has enough
     partitions (any large table) is returned unchanged, with no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
         return df
-    return df.repartition(target)
+    return df if partitions >= target else df.repartition(target)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path``, or None without a JVM handle."""
+    try:
+        jvm = spark.sparkContext._jvm
+    except (AttributeError, NotImplementedError):
+        return None
+    if jvm is None:
+        return None
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    handle = _hadoop_fs(spark, path)
+    if handle is None:
+        return os.path.exists(_local(path))
+    fs, hadoop_path = handle
+    return bool(fs.exists(hadoop_path))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: StructType | None = None) -> DataFrame:
@@ -124,9 +145,10 @@ def read_table_stream(
 
 def _is_single_file(spark: SparkSession, path: str, fmt: str) -> bool:
     """Whether ``path`` names one file rather than a folder: a single status call."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    handle = _hadoop_fs(spark, path)
+    if handle is None:
+        return os.path.isfile(_local(path))
+    fs, hadoop_path = handle
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
 
 
