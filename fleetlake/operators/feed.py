@@ -41,18 +41,18 @@ def with_repeats(outcomes: DataFrame) -> DataFrame:
     """Flag 2xx polls whose body equals the previous poll's body of the same feed.
 
     Windows run per feed and day, so no task holds more than one feed-day of
-    polls; the first poll of a day is compared with the last poll of the day
-    before through a small per-day aggregate. Only 64-bit body hashes are
-    shuffled, never the bodies.
+    polls; the first poll of a day is compared with the last poll of the
+    feed's previous day with polls, through a small per-day aggregate (one row
+    per feed and day). Only 64-bit body hashes are shuffled, never the bodies.
     """
     by_day = Window.partitionBy("vehicle_type", "date").orderBy("polled_at")
     ranked = outcomes.withColumn("_previous", F.lag("body_hash").over(by_day)).withColumn(
         "_first", F.row_number().over(by_day) == 1
     )
-    last_of_day = outcomes.groupBy("vehicle_type", "date").agg(
-        F.max_by("body_hash", "polled_at").alias("_carried")
-    ).select("vehicle_type", F.date_add("date", 1).alias("date"), "_carried")
-    joined = ranked.join(last_of_day, ["vehicle_type", "date"], "left")
+    last_of_day = outcomes.groupBy("vehicle_type", "date").agg(F.max_by("body_hash", "polled_at").alias("_last"))
+    by_feed = Window.partitionBy("vehicle_type").orderBy("date")
+    carried = last_of_day.select("vehicle_type", "date", F.lag("_last").over(by_feed).alias("_carried"))
+    joined = ranked.join(carried, ["vehicle_type", "date"], "left")
     previous = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_previous"))
     repeat = F.col("body_hash").isNotNull() & (F.col("body_hash") == previous)
     return joined.withColumn("repeated", F.coalesce(repeat, F.lit(False))).drop("_previous", "_first", "_carried")

@@ -101,3 +101,21 @@ def test_feed_health_matches_python(spark, polls_case):
         for r in ingest.feed_health(spark, tables_dir).collect()
     }
     assert got == expected
+
+
+def test_repeat_detection_crosses_days_without_polls(spark):
+    from fleetlake.operators import feed
+
+    # Made-up polls of one feed: the same body before and after a day without polls.
+    body = '{"result": [{"Lines": "1"}]}'
+    polls = spark.createDataFrame(
+        [
+            (1, dt.datetime(2025, 11, 17, 23, 0, tzinfo=dt.timezone.utc), 1, 200, body),
+            (2, dt.datetime(2025, 11, 19, 1, 0, tzinfo=dt.timezone.utc), 1, 200, body),
+            (3, dt.datetime(2025, 11, 19, 1, 1, tzinfo=dt.timezone.utc), 1, 503, None),
+            (4, dt.datetime(2025, 11, 19, 1, 2, tzinfo=dt.timezone.utc), 1, 200, body),
+        ],
+        "poll_id bigint, polled_at timestamp, vehicle_type int, http_status int, body string",
+    )
+    flagged = {r.polled_at.minute + 60 * r.polled_at.hour: r.repeated for r in feed.with_repeats(feed.poll_outcomes(polls)).collect()}
+    assert flagged == {23 * 60: False, 60: True, 61: False, 62: False}
