@@ -184,12 +184,12 @@ def write_by_date(
 ) -> None:
     """Store a table partitioned by date; a rerun replaces only the dates it writes.
 
-    Rows are first hash-partitioned on the date (and ``spread_by``, such as the
+    Rows are first rebalanced on the date (and ``spread_by``, such as the
     hour), so each task writes few date folders: the file count follows the
     number of (date, spread) groups instead of tasks times dates.
     """
     (
-        df.repartition(partition_col, *(spread_by or []))
+        rebalance(df, [partition_col, *(spread_by or [])])
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -198,6 +198,16 @@ def write_by_date(
     )
 
 
+def rebalance(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Shuffle rows by ``cols`` into partitions that adaptive execution sizes.
+
+    The rebalance hint splits skewed partitions and coalesces small ones to
+    the advisory size, which keeps the files of a partitioned write few and
+    even.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
     """Append a batch to a table."""
     writer = df.write.format(fmt).mode("append")
