@@ -4,8 +4,9 @@ The training set is the exact heatmap of one day from ``vehicle_positions``
 (cell-hours below the parked-fleet threshold, no NaN coordinate), split
 80/20 by a seeded hash. Three-fold cross-validation picks the forest
 setting, the winner is refitted on the training part and scored on the test
-part. The training set is checkpointed once, so the thirteen fits and the
-scoring read stored rows instead of recomputing the heatmap.
+part. The training set is checkpointed in a layout that depends only on the
+data, so the thirteen fits and the scoring read stored rows instead of
+recomputing the heatmap, and a seeded forest comes out the same every run.
 """
 
 from __future__ import annotations
