@@ -100,3 +100,13 @@ def test_parked_fleet_threshold(spark):
     kept = sorted((r.grid_lat, r.label) for r in density.training_frame(heatmap).collect())
     assert kept == [(0.0, 2.0), (52.2, 49.0)]
     assert [r.traffic_density for r in reports.depot_cells(heatmap).collect()] == [50]
+
+
+def test_separate_runs_train_the_same_model(spark, data_dir):
+    tables_dir = f"{data_dir}/sf0.01"
+    first = training.density_model_training(spark, tables_dir, out_dir=tempfile.mkdtemp(prefix="run-")).first()
+    second = training.density_model_training(spark, tables_dir, out_dir=tempfile.mkdtemp(prefix="run-")).first()
+    assert first == second
+    predictions = training.density_predictions(spark, tables_dir)
+    scores = density.evaluate(predictions).first()
+    assert scores.rmse == pytest.approx(first.rmse) and scores.r2 == pytest.approx(first.r2)
