@@ -34,6 +34,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print or write its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="fleetlake", description="Run one fleetlake job.")
     parser.add_argument("job", choices=sorted(available))

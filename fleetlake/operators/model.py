@@ -137,6 +137,8 @@ def param_grid(forest: RandomForestRegressor, num_trees: Sequence[int] = NUM_TRE
 
 @dataclass
 class TuningResult:
+    """The refitted best pipeline, each setting's mean RMSE and the winning setting."""
+
     model: PipelineModel
     scores: list[tuple[int, int, float]]
     best_num_trees: int

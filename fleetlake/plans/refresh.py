@@ -47,6 +47,7 @@ def refresh_lake(
     run = training.record_run(spark, training.train_on_silver(spark, silver_df, day), f"{lake}/models")
 
     def step(name: str, df: DataFrame) -> DataFrame:
+        """One summary row: the step's name and the rows of ``df``."""
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("step"), "row_count")
 
     summary = step("bronze", tables.read_table(spark, bronze, schema=schemas.BRONZE)).unionByName(step("silver", silver_df))

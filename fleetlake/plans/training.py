@@ -79,6 +79,8 @@ def train_test_split(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DA
 
 @dataclass
 class TrainingRun:
+    """One training run: the tagged training set, its parts, tuning, test predictions and metrics."""
+
     tagged: DataFrame
     train: DataFrame
     test: DataFrame

@@ -137,6 +137,7 @@ def live_line_hour_stats(
     stats = aggregates.line_hour_stats(silver, rsd=rsd)
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
+        """Replace this batch's partition of the update log with its updated rows."""
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
