@@ -171,3 +171,23 @@ def test_outcome_counts_equal_labelled_counts(spark, data_dir):
     direct = cleanse.outcome_counts(bronze, AS_OF).collect()
     labelled = cleanse.reject_counts(cleanse.classify_bronze(bronze, AS_OF)).collect()
     assert sorted(direct) == sorted(labelled)
+
+
+def test_exact_copies_keep_one_row_without_file_metadata(spark):
+    # Made-up message sent three times unchanged, plus one moved position.
+    t = dt.datetime(2025, 11, 20, 10, tzinfo=dt.timezone.utc)
+    body = '{"Lines": "1", "Lon": 21.0, "VehicleNumber": "7", "Time": "2025-11-20 08:00:00", "Lat": %s}'
+    rows = [(body % "52.2", t, t)] * 3 + [(body % "52.1", t, t)]
+    bronze = spark.createDataFrame(rows, "json_body string, event_timestamp timestamp, ingestion_time timestamp")
+    reasons = sorted((r.json_body.endswith("52.1}"), r.reason) for r in cleanse.classify_bronze(bronze, AS_OF).collect())
+    assert reasons == [(False, "duplicate"), (False, "duplicate"), (False, "duplicate"), (True, "kept")]
+
+
+def test_one_of_several_winning_copies_is_kept(spark):
+    # Made-up message: the winning position sent three times, a worse one once.
+    t = dt.datetime(2025, 11, 20, 10, tzinfo=dt.timezone.utc)
+    body = '{"Lines": "1", "Lon": 21.0, "VehicleNumber": "7", "Time": "2025-11-20 08:00:00", "Lat": %s}'
+    rows = [(body % "52.1", t, t)] * 3 + [(body % "52.2", t, t)]
+    bronze = spark.createDataFrame(rows, "json_body string, event_timestamp timestamp, ingestion_time timestamp")
+    reasons = sorted((r.json_body.endswith("52.1}"), r.reason) for r in cleanse.classify_bronze(bronze, AS_OF).collect())
+    assert reasons == [(False, "duplicate"), (True, "duplicate"), (True, "duplicate"), (True, "kept")]
