@@ -119,3 +119,19 @@ def test_repeat_detection_crosses_days_without_polls(spark):
     )
     flagged = {r.polled_at.minute + 60 * r.polled_at.hour: r.repeated for r in feed.with_repeats(feed.poll_outcomes(polls)).collect()}
     assert flagged == {23 * 60: False, 60: True, 61: False, 62: False}
+
+
+def test_published_messages_match_python(spark, polls_case):
+    import collections
+    import tempfile
+
+    from fleetlake.plans import streams
+
+    tables_dir, polls = polls_case
+    expected = collections.Counter()
+    for poll in polls:
+        if 200 <= poll.http_status <= 299:
+            for element in _elements(poll.body):
+                expected[_canonical("" if element is None else json.dumps(element))] += 1
+    published = streams.responses_to_topic(spark, tables_dir, out_dir=tempfile.mkdtemp(prefix="run-")).collect()
+    assert collections.Counter(_canonical(r.value) for r in published) == expected
