@@ -191,3 +191,10 @@ def test_one_of_several_winning_copies_is_kept(spark):
     bronze = spark.createDataFrame(rows, "json_body string, event_timestamp timestamp, ingestion_time timestamp")
     reasons = sorted((r.json_body.endswith("52.1}"), r.reason) for r in cleanse.classify_bronze(bronze, AS_OF).collect())
     assert reasons == [(False, "duplicate"), (True, "duplicate"), (True, "duplicate"), (True, "kept")]
+
+
+def test_live_clock_finds_an_old_history_stale(spark, sf0001):
+    bronze = spark.read.parquet(f"{sf0001}/raw_pings.parquet")
+    assert ingest.rebuild_silver(bronze, as_of=None).count() == 0
+    counts = {r.reason: r.row_count for r in cleanse.outcome_counts(bronze, as_of=None).collect()}
+    assert "kept" not in counts and "future" not in counts and counts["stale"] > 0
