@@ -15,7 +15,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the smallest id it knows. Every step is
     one aggregation and one join over the links, whatever the size of a group.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     state = None
     while True:
         edges = stored(_hand_over(_hand_over(edges, larger=True), larger=False), "groups")
@@ -34,4 +34,5 @@ def _hand_over(edges: DataFrame, larger: bool) -> DataFrame:
         moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
         moved = joined.select(F.inline(F.array(F.struct(F.col("b").alias("a"), F.col("low").alias("b")), F.struct("a", F.col("low").alias("b")))))
-    return moved.filter("a != b").distinct()
+        moved = moved.distinct()
+    return moved.filter("a != b")

@@ -69,14 +69,12 @@ def language_profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
 def codewords(n: int) -> np.ndarray:
     """A row of -1 and 1 for each of ``n`` languages: every split of few, seeded random splits of many."""
+    if n < 2:
+        return np.zeros((n, 0))
     if n <= 6:
-        splits = [[1] + [1 if k >> i & 1 else -1 for i in range(n - 1)] for k in range(2 ** max(n - 1, 0) - 1)]
-        return np.array(splits, float).reshape(-1, n).T
-    rng, columns = np.random.default_rng(0), []
-    while len(columns) < 10 * int(np.ceil(np.log2(n))):
-        column = rng.permutation(np.where(np.arange(n) < n // 2, 1.0, -1.0))
-        columns.append(column)
-    return np.array(columns).T
+        return np.array([[1] + [1 if k >> i & 1 else -1 for i in range(n - 1)] for k in range(2 ** (n - 1) - 1)], float).T
+    rng, half = np.random.default_rng(0), np.where(np.arange(n) < n // 2, 1.0, -1.0)
+    return np.array([rng.permutation(half) for _ in range(10 * int(np.ceil(np.log2(n))))]).T
 
 
 class CodewordModel:

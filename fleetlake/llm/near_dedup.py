@@ -11,9 +11,11 @@ Registers are banded: documents that agree on a whole band meet in a bucket. At
 similarity 0.8 a pair misses all 32 bands with a probability of 3 in a million.
 Buckets are not expanded into pairs. In each round every bucket elects a leader,
 its members are compared with the leader by the exact Jaccard similarity of their
-shingle sets, and links join documents into classes. Rounds go on, with other
-leaders, over the buckets that still mix classes, until a round finds no link. So
-a bucket costs as many comparisons as it has members, however large.
+shingle sets, and links join documents into classes. In the first round a
+document meets only one of its leaders, which settles most copies. Rounds go on,
+with other leaders, over the buckets that still mix classes, until a full round
+finds no link. So a bucket costs as many comparisons as it has members, however
+large.
 
 Equal texts are one class from the start, empty and null texts among them. Texts
 of one to four words have one shingle. Rows that repeat a ``doc_id`` are one
@@ -50,37 +52,41 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return mix(total)
 
 
-def signature(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
-    """ProbMinHash of a weighted set: the element that arrives first at each register."""
-    first, owner = np.full(registers, np.inf), np.zeros(registers, np.uint64)
-    time, draw = np.zeros(len(elements)), np.zeros(1, np.uint64)
+def signatures(elements: np.ndarray, weights: np.ndarray, text: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
+    """ProbMinHash of weighted sets, a row per text: the element that arrives first at each register."""
+    first, owner = np.full(n_texts * registers, np.inf), np.zeros(n_texts * registers, np.uint64)
+    latest, time, draw = np.zeros(n_texts), np.zeros(len(elements)), np.zeros(1, np.uint64)
     while len(elements):
         draw = draw + _GOLDEN
         random = mix(elements + draw)
         time = time - np.log(((random >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / weights
-        register = (mix(random) % np.uint64(registers)).astype(np.int64)
+        register = text * registers + (mix(random) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, register, time)
         won = time == first[register]
         owner[register[won]] = elements[won]
-        active = time < first.max()
-        elements, weights, time = elements[active], weights[active], time[active]
-    return owner
+        waiting = np.flatnonzero(np.bincount(text))
+        latest[waiting] = first.reshape(n_texts, registers)[waiting].max(axis=1)
+        active = time < latest[text]
+        elements, weights, time, text = elements[active], weights[active], time[active], text[active]
+    return owner.reshape(n_texts, registers)
 
 
 def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Band hashes and sorted shingle set of each text of ``(doc_id, content, text)`` rows."""
     bands, sets = [], []
-    places = np.arange(BANDS, dtype=np.uint64) * _GOLDEN
     for low, high, words in sliced_words(batch.column(2)):
         bounds = np.searchsorted(words.text, np.arange(high - low + 1))
-        for start, end in zip(bounds, bounds[1:]):
-            found, counts = np.unique(shingles(words.hash[start:end]), return_counts=True)
-            sets.append(np.unique(found.astype(np.uint32)).tobytes())
-            rows = signature(found, 1 + np.log(counts), BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS)
-            total = places.copy()
-            for row in rows.T:
-                total = mix(total + row)
-            bands.append(total.view(np.int64) if len(found) else np.empty(0, np.int64))
+        found = [np.unique(shingles(words.hash[i:j]), return_counts=True) for i, j in zip(bounds, bounds[1:])]
+        sizes = [len(elements) for elements, _ in found]
+        elements, counts = (np.concatenate(column) for column in zip(*found))
+        text = np.repeat(np.arange(high - low), sizes)
+        owners = signatures(elements, 1 + np.log(counts), text, high - low, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
+        total = np.tile(np.arange(BANDS, dtype=np.uint64) * _GOLDEN, (high - low, 1))
+        for row in range(BAND_ROWS):
+            total = mix(total + owners[:, :, row])
+        bands += [row if size else row[:0] for row, size in zip(total.view(np.int64), sizes)]
+        # Sorted hashes have sorted upper halves, which are enough to tell the shingles of two texts apart.
+        sets += [(one >> np.uint64(32)).astype(np.uint32).tobytes() for one, _ in found]
     return pa.record_batch([batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())], ["doc_id", "content", "bands", "shingles"])
 
 
@@ -118,18 +124,20 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
             known = members.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", root)
         order = F.struct(F.xxhash64(F.lit(seed), "root").alias("by"), "root", "doc_id")
         leaders = known.groupBy("bucket").agg(F.min(order).alias("leader"), F.max(order).alias("last")).filter("leader.root != last.root")
-        pairs = (
-            known.join(leaders, "bucket")
-            .filter("root != leader.root")
-            .select(F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"))
-            .distinct()
+        pairs = known.join(leaders, "bucket").filter("root != leader.root").select(F.col("doc_id").alias("a"), "leader")
+        pairs = pairs.groupBy("a").agg(F.min("leader").alias("leader")) if seed == 0 else pairs.distinct()
+        compared = (
+            pairs.select("a", F.col("leader.doc_id").alias("b"))
+            .join(sets.toDF("a", "set_a"), "a")
+            .join(sets.toDF("b", "set_b"), "b")
+            .select("a", "b", "set_a", "set_b")
         )
-        compared = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
         found = stored(map_batches(compared, lambda batch: _similar(batch, threshold), "a bigint, b bigint"), "links")
-        if found.isEmpty():
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            classes = connected_groups(links)
+        elif seed:
             break
-        links = found if links is None else links.union(found)
-        classes = connected_groups(links)
         seed += 1
 
     roots = copies
