@@ -16,6 +16,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from fleetlake.plans import dashboards, gold, ingest, refresh, streams, training
+from fleetlake.plans.common import run_clock
 
 MODULES = [ingest, streams, gold, dashboards, training, refresh]
 
@@ -39,8 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fleetlake", description="Run one fleetlake job.")
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet")
-    parser.add_argument("--day", help="UTC day of gold and model jobs, YYYY-MM-DD")
-    parser.add_argument("--as-of", help="freshness clock of silver jobs, 'YYYY-MM-DD HH:MM:SS' UTC")
+    parser.add_argument("--day", help="UTC day of gold and model jobs, YYYY-MM-DD or 'today'")
+    parser.add_argument("--as-of", help="freshness clock of silver jobs, 'YYYY-MM-DD HH:MM:SS' UTC or 'now'")
     parser.add_argument("--out-dir", help="folder for the tables the job stores")
     parser.add_argument("--write", help="write the job's result to this Parquet folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows of the result")
@@ -48,7 +49,9 @@ def main(argv: list[str] | None = None) -> None:
 
     fn = available[args.job]
     accepted = inspect.signature(fn).parameters
-    options = {"day": args.day, "as_of": args.as_of, "out_dir": args.out_dir}
+    now = run_clock()
+    day = f"{now:%Y-%m-%d}" if args.day == "today" else args.day
+    options = {"day": day, "as_of": now if args.as_of == "now" else args.as_of, "out_dir": args.out_dir}
     kwargs = {k: v for k, v in options.items() if v is not None and k in accepted}
     spark = SparkSession.builder.appName(f"fleetlake-{args.job}").getOrCreate()
     result = fn(spark, args.tables_dir, **kwargs)

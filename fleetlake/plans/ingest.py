@@ -46,9 +46,15 @@ def rebuild_silver(bronze: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def silver_rebuild(
     spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace the silver table with a batch rebuild from all of bronze."""
-    path = f"{output_dir(spark, out_dir, 'silver')}/silver"
-    cleanse.write_silver(rebuild_silver(_bronze(spark, tables_dir), as_of), path)
+    """Replace the silver table with a batch rebuild from all of bronze.
+
+    That is the history and, in a lake with bronze of its own, what jobs landed there.
+    """
+    lake = output_dir(spark, out_dir, "silver")
+    path, bronze = f"{lake}/silver", _bronze(spark, tables_dir)
+    for landed in ("bronze", "bronze_polls") if out_dir else ():
+        bronze = bronze.unionByName(tables.read_table(spark, f"{lake}/{landed}", schema=schemas.BRONZE))
+    cleanse.write_silver(rebuild_silver(bronze, as_of), path)
     return read_silver(spark, path)
 
 
@@ -78,17 +84,18 @@ def polls_to_silver(
     """Landed responses through split, bronze and silver in one batch run.
 
     Every element of a 2xx response becomes a bronze message stamped with the
-    run's time; the bronze table receives them, then the silver rules run on
-    that run's messages and the survivors are appended to silver.
+    run's time and lands in a bronze table of its own; then the silver rules run
+    on that run's messages, and silver gets the pings it lacks. Returns all clean
+    pings of the run.
     """
     lake = output_dir(spark, out_dir, "lake")
-    bronze_path, silver_path = f"{lake}/bronze", f"{lake}/silver"
+    bronze_path, silver_path = f"{lake}/bronze_polls", f"{lake}/silver"
     stamp = run_clock()
     messages = responses.split_successful(load(spark, tables_dir, POLLS_TABLE))
     tables.append_table(bronze_ops.messages_to_bronze(messages, stamp), bronze_path)
     this_run = tables.read_table(spark, bronze_path).filter(F.col("ingestion_time") == F.lit(stamp))
-    cleanse.write_silver(rebuild_silver(this_run, as_of), silver_path, mode="append")
-    return read_silver(spark, silver_path).filter(F.col("ingestion_time") == F.lit(stamp))
+    cleanse.append_new_pings(cleanse.valid_pings(this_run, as_of), silver_path, as_of)
+    return rebuild_silver(this_run, as_of).select(*schemas.SILVER_COLUMNS)
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,8 +133,12 @@ def read_table_stream(
 
     A file stream watches a folder; a path that names a single file is
     watched through its parent folder with a file-name filter.
+
+    Files count however old their modification time is, so the checkpoint
+    remembers every file name: move fully read files out of a landing folder
+    once it holds millions.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_single_file(spark, path, fmt):

@@ -16,17 +16,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import schemas
+from fleetlake.functions.timebuckets import utc_date
 from fleetlake.operators import aggregates, cleanse
 from fleetlake.operators.bronze import to_bronze
 from fleetlake.sources import responses, tables, topic
 from fleetlake.streaming.runner import run_available
 
-STATS_KEY = ["date", "hour_of_day", "line_number"]
-
 # Files read per micro-batch from a folder source. An available-now run still
 # drains the whole backlog, in batches of this size, so a first run over a
 # large history does not become one huge batch (for Kafka, pass
@@ -83,32 +81,29 @@ def bronze_to_silver(
     checkpoint: str,
     as_of: str | dt.datetime | None = None,
     max_age_days: int = cleanse.MAX_AGE_DAYS,
-    watermark_delay: str | None = "safe",
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Turn new bronze rows into silver pings, never repeating a key across runs.
 
     Several bronze folders (such as a read-only history and the folder new
-    messages land in) are read as one stream. Rows are parsed, filtered for
-    position and freshness and only then deduplicated, and stored partitioned
-    by signal date. The default watermark is just wider than the freshness
-    window, so it evicts old keys from state without dropping any ping the
-    freshness rule accepts; ``None`` keeps every key in state for ever.
+    messages land in) are read as one stream. Each micro-batch is cleaned like
+    a batch rebuild, so repeats of a hot key are collapsed before any shuffle,
+    and adds the keys that stored silver lacks. Silver is an ordinary table:
+    a rebuild may replace it between two runs.
     """
     paths = [bronze_path] if isinstance(bronze_path, str) else list(bronze_path)
     parts = [tables.read_table_stream(spark, p, schemas.BRONZE, max_files_per_trigger=max_files_per_trigger) for p in paths]
     bronze = parts[0]
     for part in parts[1:]:
         bronze = bronze.unionByName(part)
-    if watermark_delay == "safe":
-        watermark_delay = cleanse.safe_watermark_delay(max_age_days)
     pings = cleanse.valid_pings(bronze, as_of, max_age_days)
-    silver = cleanse.dedupe_stream(pings, watermark_delay=watermark_delay).select(*schemas.SILVER_COLUMNS)
-    writer = tables.append_stream(
-        cleanse.with_signal_date(silver), silver_path, checkpoint, partition_by=[schemas.SILVER_DATE]
-    )
-    return run_available(writer, processing_time=processing_time)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        """Append the batch's new keys; a retried batch finds them stored already."""
+        cleanse.append_new_pings(batch, silver_path, as_of, max_age_days)
+
+    return run_available(pings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), processing_time=processing_time)
 
 
 def live_line_hour_stats(
@@ -117,50 +112,29 @@ def live_line_hour_stats(
     results_path: str,
     checkpoint: str,
     rsd: float = aggregates.VEHICLES_RSD,
-    watermark_delay: str | None = None,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep line-hour statistics current as silver grows.
 
-    A streaming aggregate in update mode keeps one state row per date, hour
-    and line (a sketch for the vehicles), so late pings still update their
-    hour. Each micro-batch's updated rows go to ``results_path`` under their
-    batch id; rewriting a batch replaces only that batch's folder, which
-    makes retries idempotent. :func:`current_stats` reads the latest values.
-    Without ``watermark_delay`` state keeps every hour, which is small: one
-    row per line and hour.
+    New silver files only tell which dates changed; those dates are counted
+    again from stored silver and replaced in ``results_path``. Late pings, a
+    retried batch and a rebuilt silver table therefore all give right counts.
     """
-    silver = tables.read_table_stream(spark, silver_path, schemas.SILVER, max_files_per_trigger=max_files_per_trigger)
-    if watermark_delay:
-        silver = silver.withWatermark("signal_timestamp", watermark_delay)
-    stats = aggregates.line_hour_stats(silver, rsd=rsd)
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        """Replace this batch's partition of the update log with its updated rows."""
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(results_path)
-        )
+    changes = tables.read_table_stream(spark, silver_path, schemas.SILVER, max_files_per_trigger=max_files_per_trigger)
 
-    writer = (
-        stats.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_updates)
-    )
-    return run_available(writer, processing_time=processing_time)
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        """Replace the statistics of every date that the batch touches."""
+        dates = [r.date for r in batch.select(utc_date(F.col("signal_timestamp")).alias("date")).distinct().collect()]
+        if dates:
+            silver = tables.read_table(spark, silver_path, schema=schemas.SILVER)
+            changed = silver.filter(utc_date(F.col("signal_timestamp")).isin(dates))
+            tables.write_by_date(aggregates.line_hour_stats(changed, rsd=rsd), results_path)
+
+    return run_available(changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(recount), processing_time=processing_time)
 
 
 def current_stats(spark: SparkSession, results_path: str) -> DataFrame:
-    """Latest value of every line-hour from the updates the live stage wrote."""
-    update_schema = T.StructType([*schemas.LINE_HOUR_STATS.fields, T.StructField("batch_id", T.LongType())])
-    updates = tables.read_table(spark, results_path, schema=update_schema)
-    latest = F.max_by(F.struct("total_signals_count", "active_vehicles_count"), "batch_id")
-    return (
-        updates.groupBy(*STATS_KEY)
-        .agg(latest.alias("_latest"))
-        .select(*STATS_KEY, "_latest.total_signals_count", "_latest.active_vehicles_count")
-    )
+    """Statistics that the live stage keeps."""
+    columns = [field.name for field in schemas.LINE_HOUR_STATS.fields]
+    return tables.read_table(spark, results_path, schema=schemas.LINE_HOUR_STATS).select(*columns)
