@@ -106,7 +106,7 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
         spans.join(pieces, "piece", "left")
         .filter("ids is not null or end = start + 1")
         .select("word", "end", "start", F.coalesce("ids", unknown).alias("ids"), F.coalesce("score", F.lit(_BYTE_SCORE)).alias("score"))
-    )
+    )
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "start", "score", "ids"))).alias("edges"))
     return lattice.select("word", _best_path(F.col("edges")).alias("ids"))
 

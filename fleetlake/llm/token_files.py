@@ -131,7 +131,8 @@ def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
         width = 1 + compound
         at = np.cumsum(width) - width
         out = np.empty(int(width.sum()), np.int64)
-        out[at] = np.where(compound, rules[np.where(compound, symbols - base, 0), 0] if len(rules) else symbols, symbols)
+        out[at] = symbols
+        out[at[compound]] = rules[symbols[compound] - base, 0]
         out[at[compound] + 1] = rules[symbols[compound] - base, 1]
         symbols = out
     return symbols
@@ -144,7 +145,7 @@ def _shard(part: int, docs: list[tuple[int, np.ndarray]], base: int) -> tuple:
     return (
         part, docs[0][0], int(ends[-1]), base, [doc_id for doc_id, _ in docs], ends.tolist(),
         symbols.astype(narrow).tobytes(), rules.astype("<u4").tobytes(), lengths.astype("<u4").tobytes(),
-    )
+    )
 
 
 def _arrays(shard: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
