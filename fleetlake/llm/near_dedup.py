@@ -11,11 +11,11 @@ Registers are banded: documents that agree on a whole band meet in a bucket. At
 similarity 0.8 a pair misses all 32 bands with a probability of 3 in a million.
 Buckets are not expanded into pairs. In each round every bucket elects a leader,
 its members are compared with the leader by the exact Jaccard similarity of their
-shingle sets, and links join documents into classes. In the first round a
-document meets only one of its leaders, which settles most copies. Rounds go on,
-with other leaders, over the buckets that still mix classes, until a full round
-finds no link. So a bucket costs as many comparisons as it has members, however
-large.
+shingle sets, and what is linked with a leader moves to the leader's group. In the
+first round a document meets only one of its leaders, which settles most copies.
+Rounds go on, with other leaders, over the buckets that still mix groups, until a
+full round finds no link. So a bucket costs as many comparisons as it has members,
+however large. All links together then join documents into classes.
 
 Equal texts are one class from the start, empty and null texts among them. Texts
 of one to four words have one shingle. Rows that repeat a ``doc_id`` are one
@@ -91,15 +91,15 @@ def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _similar(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    """The ``(a, b)`` pairs whose shingle sets are similar enough."""
+    """The pairs whose shingle sets, the last two columns, are similar enough; without these sets."""
     keep = []
-    for one, two in zip(batch.column(2), batch.column(3)):
+    for one, two in zip(batch.column(4), batch.column(5)):
         x, y = np.frombuffer(one.as_buffer(), np.uint32), np.frombuffer(two.as_buffer(), np.uint32)
         both = len(x) + len(y)
         likely = min(len(x), len(y)) >= threshold * max(len(x), len(y))
         common = both - len(np.unique(np.concatenate([x, y]))) if likely else 0
         keep.append(common >= threshold * (both - common))
-    return pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return batch.select(["a", "b", "root", "new_root"]).filter(pa.array(keep, pa.bool_()))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -114,35 +114,34 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     members = stored(members.join(shared, "bucket"), "buckets")
     sets = sketches.select("doc_id", "shingles")
 
-    links = classes = None
-    seed = 0
+    links, classes, seed = None, firsts.withColumn("root", F.col("doc_id")), 0
     while True:
-        if classes is None:
-            known = members.withColumn("root", F.col("doc_id"))
-        else:
-            root = F.coalesce("root", "doc_id").alias("root")
-            known = members.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", root)
+        known = members.join(classes, "doc_id") if links is not None else members.withColumn("root", F.col("doc_id"))
         order = F.struct(F.xxhash64(F.lit(seed), "root").alias("by"), "root", "doc_id")
         leaders = known.groupBy("bucket").agg(F.min(order).alias("leader"), F.max(order).alias("last")).filter("leader.root != last.root")
-        pairs = known.join(leaders, "bucket").filter("root != leader.root").select(F.col("doc_id").alias("a"), "leader")
-        pairs = pairs.groupBy("a").agg(F.min("leader").alias("leader")) if seed == 0 else pairs.distinct()
+        pairs = known.join(leaders, "bucket").filter("root != leader.root").select(F.col("doc_id").alias("a"), "root", "leader")
+        pairs = pairs.groupBy("a", "root").agg(F.min("leader").alias("leader")) if seed == 0 else pairs.distinct()
         compared = (
-            pairs.select("a", F.col("leader.doc_id").alias("b"))
+            pairs.select("a", F.col("leader.doc_id").alias("b"), "root", F.col("leader.root").alias("new_root"))
             .join(sets.toDF("a", "set_a"), "a")
             .join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b")
+            .select("a", "b", "root", "new_root", "set_a", "set_b")
         )
-        found = stored(map_batches(compared, lambda batch: _similar(batch, threshold), "a bigint, b bigint"), "links")
+        found = stored(map_batches(compared, lambda batch: _similar(batch, threshold), "a bigint, b bigint, root bigint, new_root bigint"), "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
-            classes = connected_groups(links)
+            # A leader's root comes first in the round's order, so roots never move in a circle.
+            moves = found.groupBy("root").agg(F.min_by("new_root", F.xxhash64(F.lit(seed), "new_root")).alias("new_root"))
+            moved = classes.join(moves, "root", "left").select("doc_id", F.coalesce("new_root", "root").alias("root"))
+            classes = stored(moved, "classes")
         elif seed:
             break
         seed += 1
 
     roots = copies
-    if classes is not None:
-        roots = copies.join(classes.withColumnRenamed("id", "first"), "first", "left").select("content", F.coalesce("root", "first").alias("first"))
+    if links is not None:
+        groups = connected_groups(links).withColumnRenamed("id", "first")
+        roots = copies.join(groups, "first", "left").select("content", F.coalesce("root", "first").alias("first"))
     return sketches.select("doc_id", "content").join(roots, "content").select("doc_id", F.col("first").alias("class_id"))
 
 
