@@ -1,6 +1,7 @@
 """Encode texts with the pieces of a SentencePiece model, relationally.
 
-A text is cut before every space into words. Each different word is encoded once:
+A text is cut into words: letters, digits or signs, each with the space before
+them, as hardly any piece mixes these. Each different word is encoded once:
 
 1. its substrings up to the length of the longest piece are exploded,
 2. an equi-join with the piece table leaves the edges of the word's lattice,
@@ -32,9 +33,11 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import load
 
 MAX_WORD = 48
-BLOCK_DOCS = 1000
+BLOCK_DOCS = 4000
 
-_WORD = rf" [^ ]{{0,{MAX_WORD}}}|[^ ]{{1,{MAX_WORD}}}"
+# Runs of letters (all of non-ASCII among them), digits or signs; further spaces before a word are a word of their own.
+_RUNS = [r"[^\x00-@\[-`{-\x7F]", "[0-9]", r"[\x00-\x1F!-/:-@\[-`{-\x7F]"]
+_WORD = "|".join([f" {{1,{MAX_WORD}}}(?= )", *[f" ?{run}{{1,{MAX_WORD}}}" for run in _RUNS], " "])
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 _BYTE_SCORE = -30.0
 
