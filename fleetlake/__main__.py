@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--day", help="UTC day of gold and model jobs, YYYY-MM-DD or 'today'")
     parser.add_argument("--as-of", help="freshness clock of silver jobs, 'YYYY-MM-DD HH:MM:SS' UTC or 'now'")
     parser.add_argument("--out-dir", help="folder for the tables the job stores")
+    parser.add_argument("--model-path", help="saved model that forecasts use")
     parser.add_argument("--write", help="write the job's result to this Parquet folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows of the result")
     args = parser.parse_args(argv)
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     accepted = inspect.signature(fn).parameters
     now = run_clock()
     day = f"{now:%Y-%m-%d}" if args.day == "today" else args.day
-    options = {"day": day, "as_of": now if args.as_of == "now" else args.as_of, "out_dir": args.out_dir}
+    options = {"day": day, "as_of": now if args.as_of == "now" else args.as_of, "out_dir": args.out_dir, "model_path": args.model_path}
     kwargs = {k: v for k, v in options.items() if v is not None and k in accepted}
     spark = SparkSession.builder.appName(f"fleetlake-{args.job}").getOrCreate()
     result = fn(spark, args.tables_dir, **kwargs)

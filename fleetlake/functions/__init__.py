@@ -4,7 +4,6 @@ from fleetlake.functions.grid import grid_coordinate
 from fleetlake.functions.payload import (
     decode_utf8,
     flatten_payload,
-    is_malformed,
     parse_payload,
     signal_time,
 )
@@ -15,7 +14,6 @@ __all__ = [
     "decode_utf8",
     "flatten_payload",
     "grid_coordinate",
-    "is_malformed",
     "on_utc_day",
     "parse_payload",
     "signal_time",

@@ -8,16 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake import schemas
 
 # from_json keeps the fields it could convert when another field has the wrong
 # type (partial results), which gives "null for that field only".
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
-
-# A schema without data fields: parsing against it only checks that the text
-# is one JSON object, so type mismatches in known fields cannot flag it.
-_SYNTAX_ONLY = "struct<_syntax_error: string>"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -29,40 +26,34 @@ def decode_utf8(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def parse_payload(body: Column | str, with_corrupt: bool = False) -> Column:
+def parse_object(text: Column | str, schema: T.StructType) -> Column:
+    """A text that is exactly one JSON object as a struct; null for any other text.
+
+    The parser stops at the end of the first value it reads. So the text is
+    parsed as the first element of an array that a null ends: both are found
+    only if nothing else stands before, between or after them.
+    """
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(", null]"))
+    elements = F.from_json(wrapped, T.ArrayType(schema), _PARSE_OPTIONS)
+    # The lambda's variable holds the parsed array, so that the text is parsed once.
+    return F.transform(F.array(elements), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+
+
+def parse_payload(body: Column | str) -> Column:
     """Parse a ping report with the fixed payload schema, never failing.
 
     Text fields take a bare number as its text; a number field given any other
     JSON type (a quoted number included) is null for that field only; ``NaN``,
     bare or quoted, is the number NaN; names are case-sensitive and unknown
-    fields are ignored. A null body or one that is not a JSON object gives all
-    nulls. With ``with_corrupt`` the struct also carries the raw text of any
-    body that did not parse cleanly, for :func:`is_malformed`.
+    fields are ignored. A null body or one that is not a single JSON object
+    gives null, and so null for all of its fields.
     """
-    if with_corrupt:
-        options = dict(_PARSE_OPTIONS, columnNameOfCorruptRecord=schemas.CORRUPT_COLUMN)
-        return F.from_json(_col(body), schemas.PAYLOAD_WITH_CORRUPT, options)
-    return F.from_json(_col(body), schemas.PAYLOAD, _PARSE_OPTIONS)
+    return parse_object(body, schemas.PAYLOAD)
 
 
-def is_malformed(body: Column | str, parsed: Column | str) -> Column:
-    """True when the body is null or is not one JSON object.
-
-    ``parsed`` must come from ``parse_payload(body, with_corrupt=True)``. Its
-    corrupt column is set both for syntax errors and for fields of the wrong
-    type, so only those flagged rows (a small minority) are parsed a second
-    time against a schema that cannot mismatch.
-    """
-    body, parsed = _col(body), _col(parsed)
-    corrupt = parsed.getField(schemas.CORRUPT_COLUMN)
-    syntax = F.from_json(
-        corrupt, _SYNTAX_ONLY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_syntax_error"}
-    )
-    return (
-        body.isNull()
-        | parsed.isNull()
-        | (corrupt.isNotNull() & (syntax.isNull() | syntax.getField("_syntax_error").isNotNull()))
-    )
+def _finite(number: Column) -> Column:
+    """``number``, or null where it is infinite: the parser reads the text "Infinity" as a number."""
+    return F.when(F.abs(number) != float("inf"), number)
 
 
 def signal_time(time_text: Column | str, feed_tz: str = "UTC") -> Column:
@@ -87,7 +78,7 @@ def flatten_payload(parsed: Column | str, feed_tz: str = "UTC") -> list[Column]:
         p.getField("Lines").alias("line_number"),
         p.getField("VehicleNumber").alias("vehicle_id"),
         p.getField("Brigade").alias("brigade"),
-        p.getField("Lat").alias("latitude"),
-        p.getField("Lon").alias("longitude"),
+        _finite(p.getField("Lat")).alias("latitude"),
+        _finite(p.getField("Lon")).alias("longitude"),
         signal_time(p.getField("Time"), feed_tz).alias("signal_timestamp"),
     ]

@@ -29,6 +29,8 @@ MAX_DENSITY = 50
 NUM_TREES = (20, 50)
 MAX_DEPTH = (5, 10)
 FOLDS = 3
+# Partitions of the stored training set. The forest samples rows by partition, so another number gives another forest.
+LAYOUT_PARTITIONS = 8
 
 _UNIT = float(1 << 53)
 
@@ -99,11 +101,6 @@ def fixed_layout(df: DataFrame, partitions: int, keys: Sequence[str] = FEATURES)
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
-def layout_partitions(rows: int, rows_per_partition: int = 2000, max_partitions: int = 64) -> int:
-    """Partitions for a training set of ``rows`` rows: enough for parallel tree building."""
-    return max(1, min(max_partitions, -(-rows // rows_per_partition)))
-
-
 def with_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED, keys: Sequence[str] = FEATURES, fold_col: str = "fold") -> DataFrame:
     """Add a cross-validation fold number 0..folds-1 from a seeded hash."""
     fold = F.pmod(F.xxhash64(F.lit(seed + 1), *keys), F.lit(folds)).cast("int")

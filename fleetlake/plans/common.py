@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.sources.tables import read_table, table_path, workspace
 
 log = logging.getLogger("fleetlake")
+log.setLevel(logging.INFO)
+if not log.hasHandlers():
+    log.addHandler(logging.StreamHandler())
 
 # Replay settings of the landed history: the day the gold jobs summarise and
 # the clock the freshness rule uses. Pass ``day`` / ``as_of`` to run live.
@@ -38,7 +41,6 @@ def run_clock() -> dt.datetime:
 
 
 def log_preview(df: DataFrame, title: str, n: int = 10) -> None:
-    """Log the first rows of a small stored result, as shown after each run."""
-    if log.isEnabledFor(logging.INFO):
-        for row in df.take(n):
-            log.info("%s: %s", title, row)
+    """Log the first rows of a stored result, as shown after each run."""
+    for row in df.take(n):
+        log.info("%s: %s", title, row)

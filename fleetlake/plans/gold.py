@@ -106,6 +106,13 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, SILVER_TABLE)
 
 
+def _replace(df: DataFrame, path: str, name: str) -> None:
+    """Replace the table stored at ``path``; a catalog table ``name`` then forgets the files it knew."""
+    tables.replace_table(df, path)
+    if df.sparkSession.catalog.tableExists(name):
+        df.sparkSession.catalog.refreshTable(name)
+
+
 def line_hour_stats_exact(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Pings and exact distinct vehicles per line and UTC hour of one day."""
     return aggregates.line_hour_stats(_silver(spark, tables_dir), day, exact=True)
@@ -127,9 +134,9 @@ def gold_operational_stats(
     """
     path = f"{output_dir(spark, out_dir, 'gold')}/operational_stats"
     stats = aggregates.line_hour_stats(_silver(spark, tables_dir), day)
-    tables.replace_table(reports.sort_stats(stats), path)
+    _replace(reports.sort_stats(stats), path, STATS_TABLE_NAME)
     stored = tables.read_table(spark, path)
-    log_preview(stored, STATS_TABLE_NAME)
+    log_preview(reports.sort_stats(stored), STATS_TABLE_NAME)
     return stored
 
 
@@ -143,7 +150,7 @@ def gold_spatial_heatmap(
     """
     path = f"{output_dir(spark, out_dir, 'gold')}/spatial_heatmap"
     heatmap = aggregates.grid_heatmap(_silver(spark, tables_dir), day)
-    tables.replace_table(heatmap, path)
+    _replace(heatmap, path, HEATMAP_TABLE_NAME)
     stored = tables.read_table(spark, path)
     log_preview(stored, HEATMAP_TABLE_NAME)
     return stored
@@ -155,8 +162,8 @@ def build_gold_tables(silver: DataFrame, day: str, gold_dir: str) -> dict[str, s
         STATS_TABLE_NAME: f"{gold_dir}/operational_stats",
         HEATMAP_TABLE_NAME: f"{gold_dir}/spatial_heatmap",
     }
-    tables.replace_table(reports.sort_stats(aggregates.line_hour_stats(silver, day)), paths[STATS_TABLE_NAME])
-    tables.replace_table(aggregates.grid_heatmap(silver, day), paths[HEATMAP_TABLE_NAME])
+    _replace(reports.sort_stats(aggregates.line_hour_stats(silver, day)), paths[STATS_TABLE_NAME], STATS_TABLE_NAME)
+    _replace(aggregates.grid_heatmap(silver, day), paths[HEATMAP_TABLE_NAME], HEATMAP_TABLE_NAME)
     return paths
 
 

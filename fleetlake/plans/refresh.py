@@ -34,7 +34,10 @@ def refresh_lake(
     as_of: str | None = DEFAULT_AS_OF,
     kafka: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Run every stage once over the lake folder ``lake``; returns rows per step."""
+    """Run every stage once over the lake folder ``lake``; returns rows per step.
+
+    A day without pings trains no model: the last one stays.
+    """
     bronze, silver = f"{lake}/bronze", f"{lake}/silver"
     stages.topic_to_bronze(
         spark, bronze, f"{lake}/_checkpoints/bronze", topic_landing=None if kafka else topic_landing, kafka=kafka
@@ -44,7 +47,10 @@ def refresh_lake(
     silver_df = tables.read_table(spark, silver, schema=schemas.STORED_SILVER)
     paths = gold.build_gold_tables(silver_df, day, f"{lake}/gold")
     registered = gold.register_gold_tables(spark, paths)
-    run = training.record_run(spark, training.train_on_silver(spark, silver_df, day), f"{lake}/models")
+    training_rows = training.training_set(silver_df, day)
+    if not training_rows.isEmpty():
+        run = training.record_run(spark, training.train_on_silver(spark, silver_df, day), f"{lake}/models")
+        training_rows = run.tagged
 
     def step(name: str, df: DataFrame) -> DataFrame:
         """One summary row: the step's name and the rows of ``df``."""
@@ -52,7 +58,7 @@ def refresh_lake(
 
     summary = step("bronze", tables.read_table(spark, bronze, schema=schemas.BRONZE)).unionByName(step("silver", silver_df))
     summary = summary.unionByName(registered.select(F.col("table_name").alias("step"), "row_count"))
-    return summary.unionByName(step("model_training_rows", run.tagged))
+    return summary.unionByName(step("model_training_rows", training_rows))
 
 
 def daily_refresh(

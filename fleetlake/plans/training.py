@@ -25,6 +25,7 @@ from fleetlake.sources import tables
 SILVER_TABLE = "vehicle_positions"
 EXPERIMENT = "traffic_density"
 RUN_NAME = "RandomForest_GridSearch_CV"
+MODEL_FOLDER = "traffic_density_model"
 
 # Model rows of the day's exact heatmap, for DuckDB over vehicle_positions.
 DENSITY_TRAINING_SET_SQL = """
@@ -60,13 +61,11 @@ def density_training_set(
 def stored_split(spark: SparkSession, silver: DataFrame, day: str = DEFAULT_DAY, seed: int = density.SEED) -> DataFrame:
     """The tagged training set, checkpointed so that every fit reads stored rows.
 
-    Its layout follows the data only: a partition count from the row count,
-    hash-partitioned and sorted by cell and hour.
+    Its layout follows the data only: hash-partitioned and sorted by cell and hour.
     """
     tables.checkpoint_root(spark)
-    tagged = density.with_split(training_set(silver, day), seed=seed).checkpoint(eager=True)
-    partitions = density.layout_partitions(tagged.count())
-    return density.fixed_layout(tagged, partitions).checkpoint(eager=True)
+    tagged = density.with_split(training_set(silver, day), seed=seed)
+    return density.fixed_layout(tagged, density.LAYOUT_PARTITIONS).checkpoint(eager=True)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, seed: int = density.SEED) -> DataFrame:
@@ -138,7 +137,7 @@ def record_run(
     run_name: str = RUN_NAME,
 ) -> TrainingRun:
     """Log the run's metrics to the runs table and save the fitted model."""
-    run.model_path = f"{out}/traffic_density_model"
+    run.model_path = f"{out}/{MODEL_FOLDER}"
     density.save_model(run.tuning.model, run.model_path)
     m = run.metrics
     density.log_run(spark, f"{out}/runs", experiment, run_name, m["rmse"], m["r2"], m["best_num_trees"])
@@ -184,12 +183,15 @@ def forecast_density(
 ) -> DataFrame:
     """Score every forecast request with the saved model.
 
-    Loads the model at ``model_path``; without one, trains and saves it first.
+    Loads the model at ``model_path``, or else the one that an earlier run saved
+    in ``out_dir``; only where there is none does it train and save one first.
     Features are used as given; a null feature gives a null prediction.
     """
     if model_path is None:
         out = output_dir(spark, out_dir, "models")
-        model_path = record_run(spark, train_density_model(spark, tables_dir, day), out).model_path
+        model_path = f"{out}/{MODEL_FOLDER}"
+        if not tables.path_exists(spark, f"{model_path}/metadata"):
+            record_run(spark, train_density_model(spark, tables_dir, day), out)
     requests = load(spark, tables_dir, "forecast_requests").select("request_id", *density.FEATURES)
     scored = density.predict(density.load_model(model_path), requests)
     return scored.select("request_id", "grid_lat", "grid_lon", "hour_of_day", "prediction")
@@ -201,7 +203,7 @@ def model_reload_check(
     """Save the tuned model, load it back and score the training set with both."""
     out = output_dir(spark, out_dir, "models")
     run = train_density_model(spark, tables_dir, day)
-    path = f"{out}/traffic_density_model"
+    path = f"{out}/{MODEL_FOLDER}"
     density.save_model(run.tuning.model, path)
     loaded: PipelineModel = density.load_model(path)
     rows = run.tagged.drop("part")

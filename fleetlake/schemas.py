@@ -15,11 +15,6 @@ PAYLOAD = T.StructType(
     ]
 )
 
-# Column that receives the raw text of a payload that failed to parse cleanly.
-CORRUPT_COLUMN = "_corrupt_payload"
-
-PAYLOAD_WITH_CORRUPT = T.StructType(PAYLOAD.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-
 # Time format of the payload's Time field; it carries no zone.
 SIGNAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

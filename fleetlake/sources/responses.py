@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake import schemas
+from fleetlake.functions.payload import parse_object
 from fleetlake.sources.tables import DEFAULT_FORMAT, read_table, read_table_stream
 
 # Only the top-level result array matters; its elements stay JSON text.
-_ENVELOPE = "struct<result: array<string>>"
+_ENVELOPE = T.StructType([T.StructField("result", T.ArrayType(T.StringType()))])
 
 
 def read_responses(
@@ -42,13 +44,13 @@ def successful(status: Column | str = "http_status") -> Column:
 # the number into a string. They are marked before the split and restored
 # after it, so an element keeps them bare. The marker is a string starting
 # with an escaped NUL character, which no payload text contains.
-_BARE_NON_FINITE = r"(?<=[:\[,]\s{0,16})(NaN|-?Infinity)(?=\s*[,}\]])"
+_BARE_NON_FINITE = r"([:\[,]\s*)(NaN|-?Infinity)(?=\s*[,}\]])"
 _MARKED_NON_FINITE = r'"\\u0000(NaN|-?Infinity)"'
 
 
 def _mark_non_finite(body: Column) -> Column:
     return F.when(
-        body.rlike("NaN|Infinity"), F.regexp_replace(body, _BARE_NON_FINITE, '"\\\\u0000$1"')
+        body.rlike("NaN|Infinity"), F.regexp_replace(body, _BARE_NON_FINITE, '$1"\\\\u0000$2"')
     ).otherwise(body)
 
 
@@ -61,16 +63,16 @@ def _restore_non_finite(element: Column) -> Column:
 def result_elements(body: Column | str) -> Column:
     """The body's top-level ``result`` array with elements as JSON text.
 
-    Null when the body is null or not JSON, or when ``result`` is missing or
+    Null when the body is null or not one JSON object, or when ``result`` is missing or
     is not an array, so such answers explode to no rows. Elements are
     re-serialised by the JSON parser (number format and spacing may change),
     keeping bare NaN and Infinity values bare.
     """
     b = F.col(body) if isinstance(body, str) else body
-    marked = F.from_json(_mark_non_finite(b), _ENVELOPE, {"mode": "PERMISSIVE"}).getField("result")
+    marked = parse_object(_mark_non_finite(b), _ENVELOPE).getField("result")
     # A marker matched inside a string value always breaks the body's syntax;
     # such (rare) bodies, and bodies without a result array, are parsed as sent.
-    plain = F.from_json(b, _ENVELOPE, {"mode": "PERMISSIVE"}).getField("result")
+    plain = parse_object(b, _ENVELOPE).getField("result")
     return F.coalesce(F.transform(marked, _restore_non_finite), plain)
 
 

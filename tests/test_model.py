@@ -70,6 +70,9 @@ def test_training_job_reload_and_forecast(spark, sf0001):
     forecast = training.forecast_density(spark, sf0001, model_path=f"{out}/traffic_density_model").collect()
     requests = spark.read.parquet(f"{sf0001}/forecast_requests.parquet").count()
     assert len(forecast) == requests
+    again = training.forecast_density(spark, sf0001, out_dir=out).collect()
+    assert sorted(r.request_id for r in again) == sorted(r.request_id for r in forecast)
+    assert spark.read.parquet(f"{out}/runs").count() == 1
     labels = training.density_training_set(spark, sf0001).agg(F.min("label"), F.max("label")).first()
     by_cell = {}
     for r in forecast:

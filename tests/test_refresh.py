@@ -20,3 +20,8 @@ def test_refresh_rerun_adds_nothing(spark, sf0001):
     assert second == first
     runs = spark.read.parquet(f"{out}/models/runs").count()
     assert runs == 2
+    # A day without pings empties gold and leaves the model as it is.
+    empty = {r.step: r.row_count for r in refresh.daily_refresh(spark, sf0001, day="2020-01-01", out_dir=out).collect()}
+    assert empty["silver"] == first["silver"]
+    assert empty["gold_operational_stats"] == empty["gold_spatial_heatmap"] == empty["model_training_rows"] == 0
+    assert spark.read.parquet(f"{out}/models/runs").count() == 2

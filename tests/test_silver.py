@@ -198,3 +198,19 @@ def test_live_clock_finds_an_old_history_stale(spark, sf0001):
     assert ingest.rebuild_silver(bronze, as_of=None).count() == 0
     counts = {r.reason: r.row_count for r in cleanse.outcome_counts(bronze, as_of=None).collect()}
     assert "kept" not in counts and "future" not in counts and counts["stale"] > 0
+
+
+@pytest.mark.parametrize(
+    "body",
+    ['{"Lat": 1.5} x', '{"Lat": 1.5}{"Lat": 2.5}', '{"Lat": 1.5}, {"Lat": 2.5}', '{"Lat": 1.5}]', "{'Lat': 1.5}", '[{"Lat": 1.5}]', '{"Lat": 1.5', "null", ""],
+)
+def test_anything_but_one_json_object_is_malformed(spark, body):
+    bronze = spark.createDataFrame([(body, None, None)], "json_body string, event_timestamp timestamp, ingestion_time timestamp")
+    assert cleanse.parse_pings(bronze).first().latitude is None
+    assert cleanse.classify_bronze(bronze, "2025-11-21 06:00:00").first().reason == "malformed"
+
+
+def test_infinite_coordinates_are_null(spark):
+    bodies = ['{"Lat": "Infinity", "Lon": 21.0}', '{"Lat": -Infinity, "Lon": 21.0}', '{"Lat": 1e999, "Lon": 21.0}']
+    bronze = spark.createDataFrame([(b,) for b in bodies], "json_body string")
+    assert [(r.latitude, r.longitude) for r in cleanse.parse_pings(bronze, carry=()).collect()] == [(None, 21.0)] * 3

@@ -74,6 +74,36 @@ def test_registration_is_repeatable_and_keeps_files(spark, sf0001):
     assert spark.read.parquet(f"{out}/spatial_heatmap").count() > 0
 
 
+def test_registered_tables_read_on_after_a_rebuild(spark, sf0001, caplog):
+    out = tempfile.mkdtemp(prefix="run-")
+    gold.gold_table_registration(spark, sf0001, out_dir=out).collect()
+    for job in (gold.gold_operational_stats, gold.gold_spatial_heatmap):
+        spark.sql(f"SELECT count(*) FROM {job.__name__}").collect()
+        caplog.clear()
+        rebuilt = job(spark, sf0001, day="2025-11-19", out_dir=out)
+        assert 0 < rebuilt.count() == spark.sql(f"SELECT * FROM {job.__name__}").count()
+        assert len(caplog.records) == min(10, rebuilt.count())
+
+
+@pytest.mark.parametrize(
+    "body, found",
+    [
+        ('{"result": [{"Lat": NaN}]}', 1),
+        ('{"result": [{"Lat":                          NaN}, null, {"Lat": -Infinity, "Lon": NaN}]}', 3),
+        ('{"result": [{"Lat": 1}]} and more', 0),
+        ('{"result": [1]}{"result": [2]}', 0),
+        ('{"result": [1]}, {"result": [2]}', 0),
+        ("{'result': [1]}", 0),
+        ('[{"result": [1]}]', 0),
+    ],
+)
+def test_only_single_json_answers_are_split(spark, body, found):
+    answers = spark.createDataFrame([(1, body)], "poll_id long, body string")
+    rows = responses.split_responses(answers).collect()
+    assert len(rows) == found
+    assert not any('"NaN"' in r.element or "u0000" in r.element for r in rows)
+
+
 def test_sketch_counts_stay_within_tolerance(spark, data_dir):
     for scale in ("sf0.01", "odd"):
         silver = spark.read.parquet(f"{data_dir}/{scale}/vehicle_positions.parquet")
@@ -160,7 +190,7 @@ def test_payload_is_parsed_once(spark, sf001):
 
     bronze = spark.read.parquet(f"{sf001}/raw_pings.parquet")
     plan = _plan(ingest_jobs.rebuild_silver(bronze))
-    assert plan.count("from_json(StructField(Lines") == 1
+    assert plan.count("from_json(") == 1
     assert "Generate inline" in plan
 
 
