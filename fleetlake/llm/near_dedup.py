@@ -9,13 +9,12 @@ is later than every register's, so long texts cost about one draw a shingle.
 
 Registers are banded: documents that agree on a whole band meet in a bucket. At
 similarity 0.8 a pair misses all 32 bands with a probability of 3 in a million.
-Buckets are not expanded into pairs. In each round every bucket elects a leader,
-its members are compared with the leader by the exact Jaccard similarity of their
-shingle sets, and links join documents into classes. In the first round a
-document meets only one of its leaders, which settles most copies. Rounds go on,
-with other leaders, over the buckets that still mix classes, until a full round
-finds no link. So a bucket costs as many comparisons as it has members, however
-large.
+Buckets are not expanded into pairs. Every bucket elects leaders, its members are
+compared with them by the exact Jaccard similarity of their shingle sets, and
+links join documents into classes. Rounds go on, with other leaders, over the
+buckets that still mix classes, until one finds no link. A bucket has up to
+``LEADERS`` leaders a round, so it costs a fixed number of comparisons for each
+member, however large it is.
 
 Equal texts are one class from the start, empty and null texts among them. Texts
 of one to four words have one shingle. Rows that repeat a ``doc_id`` are one
@@ -37,6 +36,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 5
+LEADERS = 8
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -102,48 +102,55 @@ def _similar(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     return pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one class."""
+    buckets = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    return stored(members.join(buckets.select("bucket"), "bucket"), "buckets")
+
+
+def _relabelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with each ``root`` replaced by the root of its group, if it has one."""
+    found = groups.select(F.col("id").alias("root"), F.col("root").alias("new_root"))
+    return rows.join(found, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+
+
+def _candidates(members: DataFrame, seed: int) -> DataFrame:
+    """``(a, root_a, b, root_b)``: members and the leaders of other classes that they are to be compared with."""
+    members = members.withColumn("turn", F.xxhash64(F.lit(seed), "root"))
+    leader = F.struct("turn", F.xxhash64(F.lit(seed), "doc_id").alias("tie"), "root", "doc_id")
+    leaders = members.groupBy("bucket", F.pmod("turn", F.lit(LEADERS)).alias("seat")).agg(F.min(leader).alias("leader"))
+    pairs = members.join(leaders, "bucket").filter("root != leader.root")
+    return pairs.select(F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("leader.doc_id").alias("b"), F.col("leader.root").alias("root_b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(doc_id, class_id)`` of every row; a class is named after its smallest ``doc_id``."""
     text = F.coalesce("text", F.lit(""))
     named = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.md5(text.cast("binary")).alias("content"), text.alias("text"))
     sketches = stored(map_batches(named, _sketch, "doc_id bigint, content string, bands array<bigint>, shingles binary"), "sketches")
-    copies = sketches.groupBy("content").agg(F.min("doc_id").alias("first"))
-    firsts = copies.select(F.col("first").alias("doc_id")).distinct()
-    members = sketches.select("doc_id", "bands").join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("doc_id").alias("n")).filter("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "buckets")
-    sets = sketches.select("doc_id", "shingles")
-
-    links = classes = None
+    copies = sketches.groupBy("content").agg(F.min("doc_id").alias("root"))
+    firsts = copies.select(F.col("root").alias("doc_id")).distinct()
+    banded = sketches.select("doc_id", "bands").join(firsts, "doc_id", "left_semi")
+    members = _mixed(banded.select("doc_id", F.col("doc_id").alias("root"), F.explode("bands").alias("bucket")).distinct())
+
+    sets = stored(sketches.select("doc_id", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "sets")
+
     seed = 0
-    while True:
-        if classes is None:
-            known = members.withColumn("root", F.col("doc_id"))
-        else:
-            root = F.coalesce("root", "doc_id").alias("root")
-            known = members.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", root)
-        order = F.struct(F.xxhash64(F.lit(seed), "root").alias("by"), "root", "doc_id")
-        leaders = known.groupBy("bucket").agg(F.min(order).alias("leader"), F.max(order).alias("last")).filter("leader.root != last.root")
-        pairs = known.join(leaders, "bucket").filter("root != leader.root").select(F.col("doc_id").alias("a"), "leader")
-        pairs = pairs.groupBy("a").agg(F.min("leader").alias("leader")) if seed == 0 else pairs.distinct()
+    while not members.isEmpty():
         compared = (
-            pairs.select("a", F.col("leader.doc_id").alias("b"))
+            _candidates(members, seed)
             .join(sets.toDF("a", "set_a"), "a")
             .join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b")
+            .select("root_a", "root_b", "set_a", "set_b")
         )
-        found = stored(map_batches(compared, lambda batch: _similar(batch, threshold), "a bigint, b bigint"), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = connected_groups(links)
-        elif seed:
+        links = stored(map_batches(compared, lambda batch: _similar(batch, threshold), "a bigint, b bigint"), "links")
+        if links.isEmpty():
             break
+        groups = connected_groups(links.distinct())
+        members, copies = _mixed(_relabelled(members, groups)), _relabelled(copies, groups)
         seed += 1
 
-    roots = copies
-    if classes is not None:
-        roots = copies.join(classes.withColumnRenamed("id", "first"), "first", "left").select("content", F.coalesce("root", "first").alias("first"))
-    return sketches.select("doc_id", "content").join(roots, "content").select("doc_id", F.col("first").alias("class_id"))
+    return sketches.select("doc_id", "content").join(copies, "content").select("doc_id", F.col("root").alias("class_id"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
