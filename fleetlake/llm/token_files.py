@@ -23,7 +23,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +80,13 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+        return [array("I", one.ids).tobytes() for one in found]
+
+
+@lru_cache(maxsize=1)
+def _shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, whose known words serve all tasks that it runs."""
+    return WordEncoder(tokenizer_json)
 
 
 def _split(text: str) -> list[str]:
@@ -170,7 +178,7 @@ def write_shards(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode one range of documents and cut it into shards."""
-        encoder, part = WordEncoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, part = _shared_encoder(tokenizer_json), TaskContext.get().partitionId()
         base, waiting, size = encoder.tokenizer.get_vocab_size(), [], 0
         schema = _shard_schema()
 
