@@ -12,9 +12,10 @@ similarity 0.8 a pair misses all 32 bands with a probability of 3 in a million.
 Buckets are not expanded into pairs. Every bucket elects leaders, its members are
 compared with them by the exact Jaccard similarity of their shingle sets, and
 links join documents into classes. Rounds go on, with other leaders, over the
-buckets that still mix classes, until one finds no link. A bucket has up to
-``LEADERS`` leaders a round, so it costs a fixed number of comparisons for each
-member, however large it is.
+buckets that still mix classes, until a full round finds no link. A bucket has one
+leader in the first round, which settles most copies, and up to ``LEADERS`` in
+later ones. So it costs a fixed number of comparisons for each member, however
+large it is.
 
 Equal texts are one class from the start, empty and null texts among them. Texts
 of one to four words have one shingle. Rows that repeat a ``doc_id`` are one
@@ -118,7 +119,7 @@ def _candidates(members: DataFrame, seed: int) -> DataFrame:
     """``(a, root_a, b, root_b)``: members and the leaders of other classes that they are to be compared with."""
     members = members.withColumn("turn", F.xxhash64(F.lit(seed), "root"))
     leader = F.struct("turn", F.xxhash64(F.lit(seed), "doc_id").alias("tie"), "root", "doc_id")
-    leaders = members.groupBy("bucket", F.pmod("turn", F.lit(LEADERS)).alias("seat")).agg(F.min(leader).alias("leader"))
+    leaders = members.groupBy("bucket", F.pmod("turn", F.lit(LEADERS if seed else 1)).alias("seat")).agg(F.min(leader).alias("leader"))
     pairs = members.join(leaders, "bucket").filter("root != leader.root")
     return pairs.select(F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("leader.doc_id").alias("b"), F.col("leader.root").alias("root_b")).distinct()
 
@@ -144,10 +145,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
             .select("root_a", "root_b", "set_a", "set_b")
         )
         links = stored(map_batches(compared, lambda batch: _similar(batch, threshold), "a bigint, b bigint"), "links")
-        if links.isEmpty():
+        if not links.isEmpty():
+            groups = connected_groups(links.distinct())
+            members, copies = _mixed(_relabelled(members, groups)), _relabelled(copies, groups)
+        elif seed:
             break
-        groups = connected_groups(links.distinct())
-        members, copies = _mixed(_relabelled(members, groups)), _relabelled(copies, groups)
         seed += 1
 
     return sketches.select("doc_id", "content").join(copies, "content").select("doc_id", F.col("root").alias("class_id"))
