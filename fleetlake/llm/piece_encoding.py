@@ -24,16 +24,19 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import load
+from fleetlake.llm.common import load, map_batches
 
 MAX_WORD = 48
-BLOCK_DOCS = 4000
+BLOCK_DOCS = 8000
 
 # Runs of letters (all of non-ASCII among them), digits or signs; further spaces before a word are a word of their own.
 _RUNS = [r"[^\x00-@\[-`{-\x7F]", "[0-9]", r"[\x00-\x1F!-/:-@\[-`{-\x7F]"]
@@ -114,24 +117,43 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     return lattice.select("word", _best_path(F.col("edges")).alias("ids"))
 
 
+def _block_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The different words of each block of ``(block, text)`` rows."""
+    found, split = defaultdict(set), re.compile(_WORD).findall
+    for block, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        found[block].update(split(f" {text}") if text else ())
+    blocks = np.repeat(np.array(list(found), np.int64), [len(words) for words in found.values()])
+    return pa.record_batch([pa.array(blocks), pa.array([word for words in found.values() for word in words], pa.string())], ["of_block", "word"])
+
+
+def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows with their last column, the text, compressed for the shuffle."""
+    texts = [zlib.compress(text.encode(), 1) for text in batch.column(2).to_pylist()]
+    return pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["block", "doc_id", "packed"])
+
+
 def encode_texts(docs: DataFrame, table: PieceTable) -> DataFrame:
     """``(doc_id, ids, n_tokens, decodes)`` of every row; ``decodes`` tells whether the ids give back the text."""
     block = F.floor(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)) / BLOCK_DOCS)
     rows = docs.select(block.alias("block"), F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    spaced = F.concat(F.lit(" "), "text")
-    found = rows.filter("text != ''").select("block", F.explode(F.array_distinct(F.regexp_extract_all(spaced, F.lit(_WORD), F.lit(0)))).alias("word")).distinct()
-    known = found.join(encode_words(found, table), "word").select(F.col("block").alias("of_block"), "word", "ids")
+    # Dealt by word once: finding the different words, their lattices and the way back to the blocks all keep to it.
+    found = map_batches(rows.select("block", "text"), _block_words, "of_block bigint, word string").repartition("word")
+    # Counting blocks makes both uses of the words read the same columns, so that they share one shuffle.
+    different = found.groupBy("word").agg(F.count("of_block").alias("blocks")).filter("blocks > 0")
+    known = found.join(encode_words(different, table), "word").select("of_block", "word", "ids")
+    packed = map_batches(rows, _packed, "block bigint, doc_id bigint, packed binary")
     split = re.compile(_WORD).findall
 
     def look_up(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         """Ids of the texts of one block."""
         ids = {word: table.with_bytes(found) for word, found in zip(words["word"], words["ids"])}
+        texts["text"] = [zlib.decompress(packed).decode() for packed in texts["packed"]]
         encoded = [np.concatenate([ids[word] for word in split(f" {text}")]) if text else np.empty(0, np.int32) for text in texts["text"]]
         decodes = [table.decode(found) == text for found, text in zip(encoded, texts["text"])]
         return pd.DataFrame({"doc_id": texts["doc_id"], "ids": encoded, "n_tokens": [len(found) for found in encoded], "decodes": decodes})
 
     schema = "doc_id bigint, ids array<int>, n_tokens bigint, decodes boolean"
-    return rows.groupBy("block").cogroup(known.groupBy("of_block")).applyInPandas(look_up, schema)
+    return packed.groupBy("block").cogroup(known.groupBy("of_block")).applyInPandas(look_up, schema)
 
 
 def read_model(path: str | None = None) -> PieceTable:
