@@ -28,7 +28,6 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +78,7 @@ class PieceTable:
 
     def decode(self, ids) -> str:
         """Text of an id sequence, without the space put before its first word."""
-        return b"".join([self.bytes[i] for i in ids]).decode(errors="replace")[1:]
+        return b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def _best_path(edges: Column) -> Column:
@@ -89,7 +88,7 @@ def _best_path(edges: Column) -> Column:
     def step(best: Column, edge: Column) -> Column:
         """Keep the better way to the edge's end, which is the last position or the next."""
         before = best[edge["start"]]
-        way = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids"))
+        way = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], F.array(edge["id"])).alias("ids"))
         new = F.size(best) == edge["end"]
         better = way["score"] > F.element_at(best, -1)["score"]
         return F.when(new, F.concat(best, F.array(way))).when(better, F.concat(F.slice(best, 1, edge["end"]), F.array(way))).otherwise(best)
@@ -101,19 +100,19 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     """``(word, ids)`` of each different word."""
     spark = words.sparkSession
     # One row per piece of the model: a fixed vocabulary of a few megabytes.
-    pieces = F.broadcast(spark.createDataFrame([(text, [i], score) for text, i, score in table.pieces], "piece string, ids array<int>, score double"))
+    pieces = F.broadcast(spark.createDataFrame(table.pieces, "piece string, id int, score double"))
     size = F.length("word")
     starts = words.select("word").distinct().select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
     ends = F.explode(F.sequence(F.col("start") + 1, F.least(size, F.col("start") + table.longest))).alias("end")
     spans = starts.select("word", "start", ends).withColumn("piece", F.col("word").substr(F.col("start") + 1, F.col("end") - F.col("start")))
     # A character without a piece stands as its negative code point until it is looked up.
-    unknown = F.array(-F.ascii("piece"))
+    unknown = -F.ascii("piece")
     edges = (
         spans.join(pieces, "piece", "left")
-        .filter("ids is not null or end = start + 1")
-        .select("word", "end", "start", F.coalesce("ids", unknown).alias("ids"), F.coalesce("score", F.lit(_BYTE_SCORE)).alias("score"))
+        .filter("id is not null or end = start + 1")
+        .select("word", "end", "start", F.coalesce("id", unknown).alias("id"), F.coalesce("score", F.lit(_BYTE_SCORE)).alias("score"))
     )
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "start", "score", "ids"))).alias("edges"))
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "start", "score", "id"))).alias("edges"))
     return lattice.select("word", _best_path(F.col("edges")).alias("ids"))
 
 
@@ -144,16 +143,26 @@ def encode_texts(docs: DataFrame, table: PieceTable) -> DataFrame:
     packed = map_batches(rows, _packed, "block bigint, doc_id bigint, packed binary")
     split = re.compile(_WORD).findall
 
-    def look_up(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        """Ids of the texts of one block."""
-        ids = {word: table.with_bytes(found) for word, found in zip(words["word"], words["ids"])}
-        texts["text"] = [zlib.decompress(packed).decode() for packed in texts["packed"]]
-        encoded = [np.concatenate([ids[word] for word in split(f" {text}")]) if text else np.empty(0, np.int32) for text in texts["text"]]
-        decodes = [table.decode(found) == text for found, text in zip(encoded, texts["text"])]
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": encoded, "n_tokens": [len(found) for found in encoded], "decodes": decodes})
+    def look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
+        """Ids of the texts of one block; the ids of its words lie end to end in one array."""
+        place = {word: k for k, word in enumerate(words["word"].to_pylist())}
+        lists = words["ids"].combine_chunks()
+        flat, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        encoded, decodes = [], []
+        for packed in texts["packed"]:
+            text = zlib.decompress(packed.as_py()).decode()
+            found = np.array([place[word] for word in split(f" {text}")] if text else [], np.int64)
+            ends = np.cumsum(sizes[found])
+            at = np.repeat(starts[found] - ends + sizes[found], sizes[found]) + np.arange(ends[-1] if len(ends) else 0)
+            encoded.append(table.with_bytes(flat[at]))
+            decodes.append(not text or table.decode(encoded[-1].tolist()) == text)
+        lengths = np.array([len(ids) for ids in encoded], np.int64)
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(np.concatenate(encoded), pa.int32()))
+        return pa.table({"doc_id": texts["doc_id"], "ids": ids, "n_tokens": lengths, "decodes": decodes})
 
     schema = "doc_id bigint, ids array<int>, n_tokens bigint, decodes boolean"
-    return packed.groupBy("block").cogroup(known.groupBy("of_block")).applyInPandas(look_up, schema)
+    return packed.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(look_up, schema)
 
 
 def read_model(path: str | None = None) -> PieceTable:

@@ -75,6 +75,13 @@ def test_pieces_decode_to_every_text(docs, texts):
     assert all(library.decode(r.ids) == texts[r.doc_id] for r in rows if r.doc_id < 40)
 
 
+def test_pieces_of_blocks_without_words_and_of_repeated_rows(spark):
+    model = piece_encoding.read_model()
+    rows = piece_encoding.encode_texts(spark.createDataFrame([(1, "", ""), (2, None, ""), (9_000, "a b", ""), (9_000, "a b", "")], SCHEMA), model).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.decodes) for r in rows) == [(1, 0, True), (2, 0, True), (9_000, 2, True), (9_000, 2, True)]
+    assert piece_encoding.encode_texts(spark.createDataFrame([], SCHEMA), model).isEmpty()
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     true = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
