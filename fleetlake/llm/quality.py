@@ -2,26 +2,27 @@
 
 Base rules look at one text: too few words, or too many words inside repeated
 three-word windows. The site rule looks across documents: a line is boilerplate
-when more than ``max_docs`` documents of one host have it and those documents
-differ otherwise. A document is depleted, and rejected, when less than
+when more than ``max_docs`` different pages of one host have it beside text of
+their own. A document is depleted, and rejected, when less than
 ``min_kept_share`` of its characters lies outside boilerplate lines.
 
 Copies of one page also share all their lines, yet a copied page is no worse for
-it (removing copies is another step). Each document therefore counts by its
-signature, the smallest digest among its *other* lines: copies agree on it,
-even after small edits, while pages that only share a footer do not.
+it (removing copies is another step). Equal texts of a host therefore count as one
+page, and edited copies do not count: an edit puts a line in the place of a shared
+one, so the page lacks a line that most pages have next to one of its lines.
 
 Everything is a built-in Spark expression. Null and empty texts have no words and
-fail the base rules; a null host is a host of its own. Each row is judged; rows
-that repeat a ``doc_id`` share their boilerplate.
+fail the base rules; a null host is a host of its own. The verdict follows from a
+row's text and host, so rows without a ``doc_id`` or with a repeated one are judged
+like all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import let, load
+from fleetlake.llm.common import let, load, stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -63,8 +64,8 @@ def repeated_words(word_list: Column) -> Column:
     return F.coalesce(let(windows, count), F.lit(0))
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)`` of each row."""
+def text_measures(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``(n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)`` of each row."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\x0b\f\r"))) > 0)
     measures = let(
@@ -82,43 +83,57 @@ def text_measures(docs: DataFrame) -> DataFrame:
         dup_lines.cast("bigint").alias("d"),
     )
     # The generator keeps later filters from evaluating the measures again.
-    return docs.select("doc_id", F.inline(F.array(measured))).select(
-        "doc_id", "m.n_words", "m.word_chars", F.col("s").alias("n_symbols"), F.col("d").alias("n_dup_lines"), "m.n_repeat_words"
+    return docs.select(*columns, F.inline(F.array(measured))).select(
+        *columns, "m.n_words", "m.word_chars", F.col("s").alias("n_symbols"), F.col("d").alias("n_dup_lines"), "m.n_repeat_words"
     )
 
 
-def host_lines(docs: DataFrame) -> DataFrame:
-    """``(host, line, signature, chars, doc_id)``, one row for each different line of a document."""
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
-    digests = F.array_sort(F.array_distinct(F.transform(lines, lambda line: F.struct(F.xxhash64(F.lower(line)).alias("line"), F.length(line).alias("chars")))))
-    rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), digests.alias("lines"))
-    signature = F.when(F.col("one.line") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    return rows.select(
-        "doc_id", "host", F.get("lines", F.lit(0))["line"].alias("first"), F.get("lines", F.lit(1))["line"].alias("second"), F.explode("lines").alias("one")
-    ).select("doc_id", "host", "one.line", "one.chars", signature.alias("signature"))
-
-
-def depleted_documents(docs: DataFrame, max_docs: int = MAX_DOCS, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
-    """``doc_id`` of documents that boilerplate lines leave with too little of their own."""
-    lines = host_lines(docs)
-    by_signature = lines.groupBy("host", "line", "signature").agg(F.count("doc_id").alias("n"))
-    boilerplate = (
-        by_signature.groupBy("host", "line")
-        .agg(F.count("n").alias("signatures"), F.sum("n").alias("docs"))
-        .filter((F.col("signatures") > max_docs) & (2 * F.col("signatures") > F.col("docs")))
-    )
-    marked = lines.join(boilerplate.select("host", "line", F.lit(True).alias("is_boilerplate")), ["host", "line"], "left")
-    share = F.sum(F.when(F.col("is_boilerplate"), 0).otherwise(F.col("chars"))) / F.sum("chars")
-    return marked.groupBy("doc_id").agg(share.alias("share")).filter(F.col("share") < min_kept_share).select("doc_id")
+def _page() -> list[Column]:
+    """``(host, page)``: what equal texts of one host have in common."""
+    return [F.coalesce("source", F.lit("")).alias("host"), F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("page")]
+
+
+def page_lines(docs: DataFrame) -> DataFrame:
+    """``(host, page, at, line, chars)``, one row for each different line of a page, in order."""
+    lines = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), F.trim), lambda line: line != "")
+    digests = F.array_distinct(F.transform(lines, lambda line: F.struct(F.xxhash64(F.lower(line)).alias("line"), F.length(line).alias("chars"))))
+    pages = docs.select(*_page(), digests.alias("lines")).dropDuplicates(["host", "page"])
+    return pages.select("host", "page", F.posexplode("lines").alias("at", "one")).select("host", "page", "at", "one.line", "one.chars")
+
+
+def _edited_copies(shared: DataFrame) -> DataFrame:
+    """``(host, page)`` of pages without a line that most pages have next to one of theirs."""
+    in_order = Window.partitionBy("host", "page").orderBy("at")
+    follows = F.lead("at").over(in_order) == F.col("at") + 1
+    pairs = shared.select("host", "line", "pages", F.when(follows, F.struct(F.lead("line").over(in_order).alias("line"), F.lead("pages").over(in_order).alias("pages"))).alias("next"))
+    counted = pairs.filter("next is not null").groupBy("host", "line", "pages", "next").agg(F.count("host").alias("n"))
+    after = counted.filter("2 * n > pages").select("host", "line", F.col("next.line").alias("usual"))
+    before = counted.filter("2 * n > next.pages").select("host", F.col("next.line").alias("line"), F.col("line").alias("usual"))
+    expected = shared.join(after.union(before), ["host", "line"]).select("host", "page", F.col("usual").alias("line")).distinct()
+    return expected.join(shared, ["host", "page", "line"], "left_anti").select("host", "page").distinct()
+
+
+def depleted_pages(docs: DataFrame, max_docs: int = MAX_DOCS, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
+    """``(host, page)`` of texts that boilerplate lines leave with too little of their own."""
+    lines = stored(page_lines(docs), "page-lines")
+    common = lines.groupBy("host", "line").agg(F.count("page").alias("pages")).filter(F.col("pages") > max_docs)
+    shared = stored(lines.join(common, ["host", "line"]), "shared-lines")
+    totals = lines.groupBy("host", "page").agg(F.count("line").alias("n_lines"), F.sum("chars").alias("all_chars"))
+    with_own_text = shared.groupBy("host", "page").agg(F.count("line").alias("n_shared")).join(totals, ["host", "page"]).filter("n_shared < n_lines")
+    different = with_own_text.join(_edited_copies(shared), ["host", "page"], "left_anti").select("host", "page")
+    boilerplate = shared.join(different, ["host", "page"]).groupBy("host", "line").agg(F.count("page").alias("n")).filter(F.col("n") > max_docs)
+    lost = shared.join(boilerplate, ["host", "line"], "left_semi").groupBy("host", "page").agg(F.sum("chars").alias("lost_chars"))
+    return lost.join(totals, ["host", "page"]).filter(F.col("all_chars") - F.col("lost_chars") < min_kept_share * F.col("all_chars")).select("host", "page")
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Measures of every document with ``base_failed`` and the verdict ``kept``."""
+def judge(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """``row`` (``doc_id`` by default) of every document, its measures, ``base_failed`` and the verdict ``kept``."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    depleted = depleted_documents(docs).distinct().withColumn("depleted", F.lit(True))
-    judged = text_measures(docs).withColumn("base_failed", failed).join(depleted, "doc_id", "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull()).drop("depleted")
+    named = docs.select((F.col("doc_id") if row is None else row).alias("row"), *_page(), "text")
+    judged = text_measures(named, "row", "host", "page").withColumn("base_failed", failed)
+    marked = judged.join(depleted_pages(docs).withColumn("depleted", F.lit(True)), ["host", "page"], "left")
+    kept = marked.withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull()).drop("host", "page", "depleted")
+    return kept.withColumnRenamed("row", "doc_id") if row is None else kept
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from fleetlake.llm import language_id, line_dedup, near_dedup, passage_dedup, piece_encoding, secret_scan, token_files
+from fleetlake.llm import language_id, line_dedup, near_dedup, passage_dedup, piece_encoding, quality, secret_scan, token_files
 
 SCHEMA = "doc_id long, text string, content string"
 
@@ -65,6 +65,31 @@ def test_repeated_passages_are_cut_from_all_but_the_first(docs, texts):
         assert left[i] == texts[i][: r.start] + texts[i][r.end :]
 
 
+@pytest.mark.parametrize("n_shared", [1, 3, 5, 10])
+def test_boilerplate_is_told_from_copies(spark, n_shared):
+    """Made-up sites: pages of shared lines and one line of their own, full pages, and copies of one page."""
+
+    def line(seed, n=12):
+        return " ".join(made_up_words(seed, n))
+
+    shared = [line(i, 60 // n_shared + 8) for i in range(n_shared)]
+    half, page = n_shared // 2, [line(100 + i) for i in range(12)]
+    rows = []
+    for i in range(60):
+        rows.append((i, "\n".join([*shared[:half], line(1000 + i, 6), *shared[half:]]), "site"))
+        rows.append((100 + i, "\n".join([*shared[:half], line(2000 + i, 300), *shared[half:]]), "site"))
+        rows.append((200 + i, "\n".join(page), "copies"))
+        edited = list(page)
+        for place in {i % 12, i * 7 % 12, (i + 1) % 12}:
+            edited[place] = line(3000 + 12 * i + place)
+        rows.append((300 + i, "\n".join(edited), "copies"))
+    rows += [(None, rows[0][1], "site"), (None, rows[1][1], "site")]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(judged) == len(rows) and not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == {None, *range(60)}
+    assert sorted(r.kept for r in judged if r.doc_id is None) == [False, True]
+
+
 def test_pieces_decode_to_every_text(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
