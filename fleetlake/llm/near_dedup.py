@@ -12,11 +12,18 @@ similarity 0.8 a pair misses all 32 bands with a probability of 3 in a million.
 Buckets are not expanded into pairs. Every bucket elects leaders, its members are
 compared with them by the exact Jaccard similarity of their shingle sets, and
 links join documents into classes. Rounds go on, with other leaders, over the
-buckets that still mix classes, until a full round finds no link. A bucket has one
+buckets that still mix classes, until a later round finds no link. A bucket has one
 leader in the first round, which settles most copies, and up to ``LEADERS`` in
-later ones. So it costs a fixed number of comparisons for each member, however
+later ones. So a round costs a fixed number of comparisons for each member, however
 large it is.
 
+Members of a crowded bucket need not have met by then, as with pages of one template
+that are less similar than ``threshold``. A last, exact join finds every similar pair
+that is left in mixed buckets. It sorts each shingle set in one common order, frequent
+shingles last. Two similar sets share so much that their first common shingle stands
+near the start of both, so only the start of each set is joined, and the places of the
+shingle and the sizes of the sets rule out most pairs that meet.
+
 Equal texts are one class from the start, empty and null texts among them. Texts
 of one to four words have one shingle. Rows that repeat a ``doc_id`` are one
 document; rows without one are classes of their own with a null class.
@@ -38,6 +45,8 @@ SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 5
 LEADERS = 8
+SAMPLED = 20_000
+FREQUENT = 5
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,6 +133,79 @@ def _candidates(members: DataFrame, seed: int) -> DataFrame:
     return pairs.select(F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("leader.doc_id").alias("b"), F.col("leader.root").alias("root_b")).distinct()
 
 
+def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``(a, b)`` classes of those candidate pairs that are similar enough."""
+    compared = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("root_a", "root_b", "set_a", "set_b")
+    return stored(map_batches(compared, lambda batch: _similar(batch, threshold), "a bigint, b bigint"), "links")
+
+
+def _frequent_shingles(sets: DataFrame) -> np.ndarray:
+    """Shingles that several texts of a sample have, rarest first. They steer the order only, never the result."""
+
+    def elements(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Shingles of one batch with their number of texts."""
+        found, counts = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32), return_counts=True)
+        return pa.record_batch([pa.array(found), pa.array(counts)], ["shingle", "n"])
+
+    sample = sets.select("shingles").sample(min(1.0, SAMPLED / max(1, sets.count())), seed=1)
+    counted = map_batches(sample, elements, "shingle int, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = counted.filter(F.col("n") >= FREQUENT).toArrow().sort_by([("n", "ascending"), ("shingle", "ascending")])
+    return found["shingle"].to_numpy().astype(np.int32)
+
+
+def _set_starts(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(shingle, root, doc_id, at, size)`` of the shingles that may be the first common one of two similar sets."""
+    frequent = _frequent_shingles(sets)
+    by_value = np.argsort(frequent)
+    values = frequent[by_value]
+
+    def starts(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Starts of the sets of ``(doc_id, root, shingles)`` rows."""
+        parts, places, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int32)], []
+        for one in batch.column(2):
+            found = np.frombuffer(one.as_buffer(), np.int32)
+            rank = np.full(len(found), -1)
+            if len(values):
+                at = np.minimum(np.searchsorted(values, found), len(values) - 1)
+                rank = np.where(values[at] == found, by_value[at], -1)
+            length = len(found) - int(np.ceil(threshold * len(found) - 1e-6)) + 1
+            parts.append(found[np.lexsort((found, rank))[:length]])
+            places.append(np.arange(len(parts[-1]), dtype=np.int32))
+            sizes.append(len(found))
+        rows = np.repeat(np.arange(len(sizes)), [len(part) for part in parts[1:]])
+        columns = [pa.array(np.concatenate(parts)), batch.column(1).take(pa.array(rows)), batch.column(0).take(pa.array(rows))]
+        columns += [pa.array(np.concatenate(places)), pa.array(np.array(sizes, np.int32)[rows])]
+        return pa.record_batch(columns, ["shingle", "root", "doc_id", "at", "size"])
+
+    return map_batches(sets, starts, "shingle int, root bigint, doc_id bigint, at int, size int")
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``(a, root_a, b, root_b)``: every pair of different classes that can be similar enough.
+
+    Classes are matched first, by the bounds of their members, so members of one
+    large class never meet each other.
+    """
+    left = stored(members.select("doc_id", "root").distinct().join(sets, "doc_id"), "left-sets")
+    starts = stored(_set_starts(left, threshold), "set-starts")
+    least_common = threshold / (1 + threshold)
+    bounds = starts.groupBy("shingle", "root").agg(F.max(F.col("size") - F.col("at")).alias("rest"), F.min("size").alias("low"), F.max("size").alias("high"))
+    one, two = bounds.toDF("shingle", "root_a", "rest_a", "low_a", "high_a"), bounds.toDF("shingle", "root_b", "rest_b", "low_b", "high_b")
+    classes = one.join(two, "shingle").filter(
+        (F.col("root_a") < F.col("root_b"))
+        & (F.least("rest_a", "rest_b") + 1e-6 >= least_common * (F.col("low_a") + F.col("low_b")))
+        & (F.col("high_a") + 1e-6 >= threshold * F.col("low_b"))
+        & (F.col("high_b") + 1e-6 >= threshold * F.col("low_a"))
+    )
+    pairs = (
+        stored(classes.select("shingle", "root_a", "root_b"), "class-pairs")
+        .join(starts.toDF("shingle", "root_a", "a", "at_a", "size_a"), ["shingle", "root_a"])
+        .join(starts.toDF("shingle", "root_b", "b", "at_b", "size_b"), ["shingle", "root_b"])
+    )
+    enough = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) + 1e-6 >= least_common * (F.col("size_a") + F.col("size_b"))
+    return pairs.filter(enough).select("a", "root_a", "b", "root_b").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(doc_id, class_id)`` of every row; a class is named after its smallest ``doc_id``."""
     text = F.coalesce("text", F.lit(""))
@@ -136,20 +218,14 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
 
     sets = stored(sketches.select("doc_id", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "sets")
 
-    seed = 0
-    while not members.isEmpty():
-        compared = (
-            _candidates(members, seed)
-            .join(sets.toDF("a", "set_a"), "a")
-            .join(sets.toDF("b", "set_b"), "b")
-            .select("root_a", "root_b", "set_a", "set_b")
-        )
-        links = stored(map_batches(compared, lambda batch: _similar(batch, threshold), "a bigint, b bigint"), "links")
+    seed, last = 0, False
+    while not last and not members.isEmpty():
+        links = _links(_candidates(members, seed), sets, threshold)
+        if seed and links.isEmpty():
+            links, last = _links(_remaining_pairs(members, sets, threshold), sets, threshold), True
         if not links.isEmpty():
             groups = connected_groups(links.distinct())
-            members, copies = _mixed(_relabelled(members, groups)), _relabelled(copies, groups)
-        elif seed:
-            break
+            members, copies = members if last else _mixed(_relabelled(members, groups)), _relabelled(copies, groups)
         seed += 1
 
     return sketches.select("doc_id", "content").join(copies, "content").select("doc_id", F.col("root").alias("class_id"))

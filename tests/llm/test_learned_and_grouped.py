@@ -53,6 +53,18 @@ def test_classes_match_comparing_all_pairs(docs, texts):
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == root
 
 
+def test_similar_pairs_among_pages_of_one_template(spark):
+    """Made-up pages of one template, less similar than the threshold but for some pairs just above it."""
+    template, rows = made_up_words(5, 215), []
+    for i in range(3000):
+        own = made_up_words(10_000 + i, 40)
+        if i % 2 and i < 1000:
+            own = rows[-1][1].split()[215:229] + own[14:]
+        rows.append((i, " ".join(template + own), ""))
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i - i % 2 if i < 1000 else i for i in range(3000)}
+
+
 def test_repeated_passages_are_cut_from_all_but_the_first(docs, texts):
     spans = passage_dedup.repeated_passages(docs)
     rows = {r.doc_id: r for r in spans.filter("doc_id between 30 and 39").collect()}
