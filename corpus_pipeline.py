@@ -5,6 +5,9 @@ before kept, and returns a DataFrame. :func:`run` stores each result as Parquet
 before the next stage reads it, so a lost executor or a rerun never goes back
 further than one stage. All stages but the last return the columns of
 ``documents``.
+
+Every stage decides on rows, not on values of ``doc_id``: rows without one go
+through like others, and rows that repeat one stay single rows.
 """
 
 from __future__ import annotations
@@ -22,20 +25,23 @@ from fleetlake.llm.quality import judge
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return docs.join(judge(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return judge(docs, F.struct(*docs.columns)).filter("kept").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that many documents repeat out of all but the newest of them."""
-    cleaned = dedupe_lines(docs).select("doc_id", F.col("text").alias("_text"))
-    texts = {"text": F.col("_text"), "n_chars": F.length("_text").cast("bigint")}
-    return docs.drop("text").join(cleaned, "doc_id").withColumns(texts).select(docs.columns)
+    carried = tuple(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))
+    cleaned = dedupe_lines(docs, carried=carried)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the smallest ``doc_id``, of every group of near duplicates."""
-    first = near_duplicate_classes(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "_class")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(classes, "_row").groupBy("_class").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

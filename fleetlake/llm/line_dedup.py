@@ -111,9 +111,10 @@ class LineStore:
         """Keys found in at least ``min_docs`` documents, with their newest document."""
         return self._merged(self._manifest()[1]).filter(F.col("n_docs") >= min_docs)
 
-    def clean(self, docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+    def clean(self, docs: DataFrame, min_docs: int = MIN_DOCS, carried: tuple[str, ...] = ()) -> DataFrame:
         """``(doc_id, text, n_lines, n_dropped)`` of documents already added, without repeated lines.
 
+        Every row gives one row, which also holds its columns ``carried``.
         Only the digests of lines to drop travel to a document. A line in very
         many documents is a skewed join key; adaptive execution splits it.
         """
@@ -121,19 +122,20 @@ class LineStore:
         drops = (
             stale.filter("doc_id < last_doc")
             .groupBy("doc_id")
-            .agg(F.collect_list(F.struct(*_KEY)).alias("drops"))
+            .agg(F.collect_set(F.struct(*_KEY)).alias("drops"))
         )
-        named = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+        named = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *carried)
+        schema = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in carried)
         min_chars = self.min_chars
         return map_batches(
-            named.join(drops, "doc_id", "left"),
+            named.join(drops, "doc_id", "left").select("doc_id", "text", "drops", *carried),
             lambda batch: _without(batch, min_chars),
-            "doc_id bigint, text string, n_lines bigint, n_dropped bigint",
+            "doc_id bigint, text string, n_lines bigint, n_dropped bigint" + schema,
         )
 
 
 def _without(batch: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
-    """Texts of ``(doc_id, text, drops)`` rows without the lines whose digests ``drops`` lists."""
+    """Texts of ``(doc_id, text, drops, ...)`` rows without the lines whose digests ``drops`` lists."""
     texts, n_lines, n_dropped = [], [], []
     for text, drops in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
         lines = (text or "").encode().split(b"\n")
@@ -145,10 +147,10 @@ def _without(batch: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
         n_lines.append(len(lines))
         n_dropped.append(len(lines) - len(kept))
     columns = [batch.column(0), pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
-    return pa.record_batch(columns, ["doc_id", "text", "n_lines", "n_dropped"])
+    return pa.record_batch(columns + batch.columns[3:], ["doc_id", "text", "n_lines", "n_dropped", *batch.schema.names[3:]])
 
 
-def dedupe_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = BATCHES) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = BATCHES, carried: tuple[str, ...] = ()) -> DataFrame:
     """Clean a whole table through a store of its own, added in ``batches`` ranges of ``doc_id``.
 
     A range filter reaches the scan, so each batch reads about its own part.
@@ -162,7 +164,7 @@ def dedupe_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = BATCH
         for low, high in zip(bounds, bounds[1:]):
             if low < high:
                 store.add(docs.filter((F.col("doc_id") >= low) & (F.col("doc_id") < high)))
-    return store.clean(docs, min_docs)
+    return store.clean(docs, min_docs, carried)
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
