@@ -23,6 +23,8 @@ DEFAULT_RSD = 0.05
 # groups are few. Lines per cell stay small, where 5% sketches (about 400 bytes per
 # group, for millions of cell-hours) count almost exactly.
 VEHICLES_RSD = 0.02
+# Mergeable sketches of vehicles keep 2 ** 12 registers (1.6% error); small fleets are counted exactly.
+SKETCH_BITS = 12
 
 
 def on_day(df: DataFrame, day: str | dt.date, ts: str = "signal_timestamp") -> DataFrame:
@@ -84,6 +86,18 @@ def line_hour_stats(
     )
 
 
+def line_hour_sketches(silver: DataFrame) -> DataFrame:
+    """Pings per UTC date, hour and line, with a sketch of the vehicles that later pings can be merged into."""
+    keyed = with_time_buckets(silver).groupBy("date", "hour_of_day", "line_number")
+    return keyed.agg(F.count(F.lit(1)).alias("total_signals_count"), F.hll_sketch_agg("vehicle_id", SKETCH_BITS).alias("vehicles"))
+
+
+def merge_sketches(parts: DataFrame) -> DataFrame:
+    """One row per date, hour and line from several results of :func:`line_hour_sketches`."""
+    keyed = parts.groupBy("date", "hour_of_day", "line_number")
+    return keyed.agg(F.sum("total_signals_count").alias("total_signals_count"), F.hll_union_agg("vehicles").alias("vehicles"))
+
+
 def grid_heatmap(
     silver: DataFrame,
     day: str | dt.date | None = None,

@@ -12,7 +12,7 @@ from fleetlake.plans.common import DEFAULT_AS_OF, output_dir
 from fleetlake.plans.ingest import read_silver
 from fleetlake.sources import tables
 from fleetlake.sources.tables import table_path
-from fleetlake.streaming import stages
+from fleetlake.streaming import live, stages
 
 # Messages published to a landing folder: the payload and the publish time.
 PUBLISHED = T.StructType([T.StructField("value", T.BinaryType()), T.StructField("timestamp", T.TimestampType())])
@@ -67,7 +67,15 @@ def live_line_hour_stats(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Line-hour statistics kept current over a stream of silver; returns the latest values."""
     lake = output_dir(spark, out_dir, "lake")
     results = f"{lake}/live_line_hour_stats"
-    stages.live_line_hour_stats(
+    live.live_line_hour_stats(
         spark, table_path(tables_dir, "vehicle_positions"), results, f"{lake}/_checkpoints/live_stats"
     )
-    return stages.current_stats(spark, results)
+    return live.current_stats(spark, results)
+
+
+def live_fleet_map(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Every vehicle's newest position, kept current over the topic's messages; returns the map."""
+    lake = output_dir(spark, out_dir, "lake")
+    positions = f"{lake}/fleet_map"
+    live.live_fleet_map(spark, positions, f"{lake}/_checkpoints/fleet_map", topic_landing=table_path(tables_dir, "topic_records"), as_of=as_of)
+    return live.fleet_positions(spark, positions)

@@ -83,6 +83,12 @@ LINE_HOUR_STATS = T.StructType(
     ]
 )
 
+# Live statistics as stored: vehicles are a sketch, so that new pings can be merged in.
+LINE_HOUR_SKETCHES = T.StructType([*LINE_HOUR_STATS.fields[:4], T.StructField("vehicles", T.BinaryType())])
+
+# Newest position of each vehicle, spread over buckets of vehicles.
+FLEET_MAP = T.StructType([*SILVER.fields[:6], T.StructField("bucket", T.IntegerType())])
+
 HEATMAP = T.StructType(
     [
         T.StructField("grid_lat", T.DoubleType()),

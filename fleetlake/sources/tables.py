@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import shutil
 import tempfile
 import uuid
 
@@ -108,6 +109,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, or none if it does not exist."""
+    handle = _hadoop_fs(spark, path)
+    if handle is None:
+        return os.listdir(_local(path)) if os.path.isdir(_local(path)) else []
+    fs, hadoop_path = handle
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job made itself."""
+    handle = _hadoop_fs(spark, path)
+    if handle is None:
+        shutil.rmtree(_local(path))
+    else:
+        handle[0].delete(handle[1], True)
+
+
+def mark_generation(spark: SparkSession, path: str) -> None:
+    """Mark a table as written anew, so that streams that follow it can tell (see :func:`generation`)."""
+    spark.range(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/_generation/{uuid.uuid4().hex[:12]}")
+
+
+def generation(spark: SparkSession, path: str) -> str:
+    """Name that a table keeps while rows are appended and loses when it is written anew."""
+    return max(list_folder(spark, f"{path}/_generation"), default="first")
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: StructType | None = None) -> DataFrame:
     """Snapshot scan of a table.
 

@@ -3,8 +3,8 @@
 * responses -> topic: split landed feed answers into single ping messages
 * topic -> bronze: land every message as text with broker and ingest times
 * bronze -> silver: validate and deduplicate new bronze rows across runs
-* silver -> live statistics: keep line-hour counts current as pings arrive
 
+Tables that streams keep current are in :mod:`fleetlake.streaming.live`.
 Every stage starts from its checkpoint, so a rerun only processes input that
 arrived since the last one, and writes through sinks that commit each
 micro-batch once.
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import schemas
-from fleetlake.functions.timebuckets import utc_date
-from fleetlake.operators import aggregates, cleanse
+from fleetlake.operators import cleanse
 from fleetlake.operators.bronze import to_bronze
 from fleetlake.sources import responses, tables, topic
 from fleetlake.streaming.runner import run_available
@@ -104,37 +103,3 @@ def bronze_to_silver(
         cleanse.append_new_pings(batch, silver_path, as_of, max_age_days)
 
     return run_available(pings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), processing_time=processing_time)
-
-
-def live_line_hour_stats(
-    spark: SparkSession,
-    silver_path: str,
-    results_path: str,
-    checkpoint: str,
-    rsd: float = aggregates.VEHICLES_RSD,
-    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Keep line-hour statistics current as silver grows.
-
-    New silver files only tell which dates changed; those dates are counted
-    again from stored silver and replaced in ``results_path``. Late pings, a
-    retried batch and a rebuilt silver table therefore all give right counts.
-    """
-    changes = tables.read_table_stream(spark, silver_path, schemas.SILVER, max_files_per_trigger=max_files_per_trigger)
-
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        """Replace the statistics of every date that the batch touches."""
-        dates = [r.date for r in batch.select(utc_date(F.col("signal_timestamp")).alias("date")).distinct().collect()]
-        if dates:
-            silver = tables.read_table(spark, silver_path, schema=schemas.SILVER)
-            changed = silver.filter(utc_date(F.col("signal_timestamp")).isin(dates))
-            tables.write_by_date(aggregates.line_hour_stats(changed, rsd=rsd), results_path)
-
-    return run_available(changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(recount), processing_time=processing_time)
-
-
-def current_stats(spark: SparkSession, results_path: str) -> DataFrame:
-    """Statistics that the live stage keeps."""
-    columns = [field.name for field in schemas.LINE_HOUR_STATS.fields]
-    return tables.read_table(spark, results_path, schema=schemas.LINE_HOUR_STATS).select(*columns)

@@ -12,7 +12,7 @@ from fleetlake import schemas
 from fleetlake.operators import aggregates
 from fleetlake.plans import ingest, streams
 from fleetlake.plans.ingest import read_silver
-from fleetlake.streaming import stages
+from fleetlake.streaming import live, stages
 
 
 def keys(df) -> list:
@@ -38,8 +38,8 @@ def test_live_statistics_survive_a_rebuild(spark, sf0001, tmp_path):
     lake = str(tmp_path)
     for _ in range(2):
         silver = ingest.silver_rebuild(spark, sf0001, out_dir=lake)
-        stages.live_line_hour_stats(spark, f"{lake}/silver", f"{lake}/live", f"{lake}/ckpt")
-    counted = sum(r.total_signals_count for r in stages.current_stats(spark, f"{lake}/live").collect())
+        live.live_line_hour_stats(spark, f"{lake}/silver", f"{lake}/live", f"{lake}/ckpt")
+    counted = sum(r.total_signals_count for r in live.current_stats(spark, f"{lake}/live").collect())
     assert counted == sum(r.total_signals_count for r in aggregates.line_hour_stats(silver).collect())
 
 

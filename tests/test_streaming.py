@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlake import schemas
 from fleetlake.operators import aggregates
 from fleetlake.sources import tables
-from fleetlake.streaming import stages
+from fleetlake.streaming import live, stages
 
 AS_OF = "2025-11-21 06:00:00"
 UTC = dt.timezone.utc
@@ -115,16 +115,16 @@ def test_live_stats_resume_without_double_counting(spark, sf0001):
     early = positions.filter(F.col("signal_timestamp") < F.lit(dt.datetime(2025, 11, 18, tzinfo=UTC)))
     late = positions.subtract(early)
     early.write.parquet(silver_in)
-    stages.live_line_hour_stats(spark, silver_in, results, ckpt)
+    live.live_line_hour_stats(spark, silver_in, results, ckpt)
     late.write.mode("append").parquet(silver_in)
-    stages.live_line_hour_stats(spark, silver_in, results, ckpt)
-    stages.live_line_hour_stats(spark, silver_in, results, ckpt)
-    live = {(r.date, r.hour_of_day, r.line_number): r for r in stages.current_stats(spark, results).collect()}
+    live.live_line_hour_stats(spark, silver_in, results, ckpt)
+    live.live_line_hour_stats(spark, silver_in, results, ckpt)
+    found = {(r.date, r.hour_of_day, r.line_number): r for r in live.current_stats(spark, results).collect()}
     exact = {(r.date, r.hour_of_day, r.line_number): r for r in aggregates.line_hour_stats(positions, exact=True).collect()}
-    assert live.keys() == exact.keys()
+    assert found.keys() == exact.keys()
     for key, row in exact.items():
-        assert live[key].total_signals_count == row.total_signals_count
-        assert abs(live[key].active_vehicles_count - row.active_vehicles_count) <= max(1, 0.15 * row.active_vehicles_count)
+        assert found[key].total_signals_count == row.total_signals_count
+        assert abs(found[key].active_vehicles_count - row.active_vehicles_count) <= max(1, 0.15 * row.active_vehicles_count)
 
 
 def test_responses_to_topic_publishes_successful_elements(spark, sf0001):
@@ -147,8 +147,8 @@ def test_empty_bronze_gives_empty_silver(spark):
     spark.createDataFrame([], schemas.BRONZE).write.parquet(f"{lake}/bronze")
     stages.bronze_to_silver(spark, f"{lake}/bronze", f"{lake}/silver", f"{lake}/ckpt", as_of=AS_OF)
     assert read_silver(spark, f"{lake}/silver").count() == 0
-    stages.live_line_hour_stats(spark, f"{lake}/silver", f"{lake}/results", f"{lake}/ckpt2")
-    assert stages.current_stats(spark, f"{lake}/results").count() == 0
+    live.live_line_hour_stats(spark, f"{lake}/silver", f"{lake}/results", f"{lake}/ckpt2")
+    assert live.current_stats(spark, f"{lake}/results").count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
