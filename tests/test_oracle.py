@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duckdb_rows, normalized_rows
-from fleetlake.plans import dashboards, gold, training
+from fleetlake.plans import dashboards, gold, service, training
 
 CASES = [
     (gold.line_hour_stats_exact, gold.LINE_HOUR_STATS_EXACT_SQL),
@@ -22,6 +22,10 @@ CASES = [
     (training.density_training_set, training.DENSITY_TRAINING_SET_SQL),
     (gold.gold_table_registration, gold.GOLD_TABLE_REGISTRATION_SQL),
     (dashboards.density_frames, dashboards.DENSITY_FRAMES_SQL),
+    (service.vehicle_duties, service.VEHICLE_DUTIES_SQL),
+    (service.travel_speeds, service.TRAVEL_SPEEDS_SQL),
+    (service.service_drops, service.SERVICE_DROPS_SQL),
+    (service.gold_restatement, service.GOLD_RESTATEMENT_SQL),
 ]
 
 
