@@ -15,10 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fleetlake.plans import dashboards, gold, ingest, refresh, streams, training
+from fleetlake.plans import dashboards, gold, ingest, refresh, service, streams, training
 from fleetlake.plans.common import run_clock
 
-MODULES = [ingest, streams, gold, dashboards, training, refresh]
+MODULES = [ingest, streams, gold, dashboards, service, training, refresh]
 
 
 def jobs() -> dict:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake import schemas
+from fleetlake.functions.timebuckets import from_zone
 
 # from_json keeps the fields it could convert when another field has the wrong
 # type (partial results), which gives "null for that field only".
@@ -31,12 +32,15 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
 
     The parser stops at the end of the first value it reads. So the text is
     parsed as the first element of an array that a null ends: both are found
-    only if nothing else stands before, between or after them.
+    only if nothing else stands before, between or after them. A text with a ``]``
+    could close that array itself, so it must also fit in between the fields of an object.
     """
-    wrapped = F.concat(F.lit("["), _col(text), F.lit(", null]"))
-    elements = F.from_json(wrapped, T.ArrayType(schema), _PARSE_OPTIONS)
+    text = _col(text)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), T.ArrayType(schema), _PARSE_OPTIONS)
+    enclosed = F.from_json(F.concat(F.lit('{"text": '), text, F.lit(', "end": 1}')), "end int", _PARSE_OPTIONS)
+    whole = ~text.contains("]") | F.coalesce(enclosed["end"] == 1, F.lit(False))
     # The lambda's variable holds the parsed array, so that the text is parsed once.
-    return F.transform(F.array(elements), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+    return F.transform(F.array(elements), lambda found: F.when((F.size(found) == 2) & whole, found[0]))[0]
 
 
 def parse_payload(body: Column | str) -> Column:
@@ -66,9 +70,7 @@ def signal_time(time_text: Column | str, feed_tz: str = "UTC") -> Column:
     as_utc = F.try_to_timestamp(
         F.concat(_col(time_text), F.lit("Z")), F.lit(schemas.SIGNAL_TIME_FORMAT + "X")
     )
-    if feed_tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
-        return as_utc
-    return F.to_utc_timestamp(as_utc, feed_tz)
+    return from_zone(as_utc, feed_tz)
 
 
 def flatten_payload(parsed: Column | str, feed_tz: str = "UTC") -> list[Column]:

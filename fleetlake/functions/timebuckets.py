@@ -60,7 +60,22 @@ def utc_hour(ts: Column | str) -> Column:
     return F.floor(F.pmod(F.unix_seconds(_col(ts)), F.lit(SECONDS_PER_DAY)) / F.lit(3600)).cast("int")
 
 
-def utc_midnight_days_before(ts: Column, days: int) -> Column:
-    """Midnight UTC of the day ``days`` days before the day of ``ts``."""
-    day_index = F.floor(F.unix_seconds(ts) / F.lit(SECONDS_PER_DAY)) - F.lit(days)
-    return F.timestamp_seconds(day_index * F.lit(SECONDS_PER_DAY))
+def is_utc(zone: str) -> bool:
+    """Whether ``zone`` names UTC itself."""
+    return zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC")
+
+
+def in_zone(ts: Column | str, zone: str) -> Column:
+    """The timestamp whose UTC calendar reads what clocks in ``zone`` show at ``ts``."""
+    return _col(ts) if is_utc(zone) else F.from_utc_timestamp(_col(ts), zone)
+
+
+def from_zone(ts: Column | str, zone: str) -> Column:
+    """The instant at which clocks in ``zone`` show ``ts``; a skipped time moves on by the gap, a repeated one is the first."""
+    return _col(ts) if is_utc(zone) else F.to_utc_timestamp(_col(ts), zone)
+
+
+def midnight_days_before(ts: Column, days: int, zone: str = "UTC") -> Column:
+    """Midnight in ``zone`` of the day ``days`` days before the day of ``ts`` there."""
+    day_index = F.floor(F.unix_seconds(in_zone(ts, zone)) / F.lit(SECONDS_PER_DAY)) - F.lit(days)
+    return from_zone(F.timestamp_seconds(day_index * F.lit(SECONDS_PER_DAY)), zone)

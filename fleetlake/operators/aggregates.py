@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.grid import DEFAULT_DECIMALS, grid_coordinate
 from fleetlake import schemas
-from fleetlake.functions.timebuckets import as_day, on_utc_day, utc_date, utc_hour
+from fleetlake.functions.timebuckets import as_day, in_zone, on_utc_day, utc_date, utc_hour
 
 DEFAULT_RSD = 0.05
 # Vehicles per line and hour can reach the size of a line's fleet, so their
@@ -38,9 +38,9 @@ def on_day(df: DataFrame, day: str | dt.date, ts: str = "signal_timestamp") -> D
     return df.filter(on_utc_day(ts, day))
 
 
-def with_time_buckets(df: DataFrame, ts: str = "signal_timestamp") -> DataFrame:
-    """Add the UTC ``date`` and ``hour_of_day`` (0-23) of the timestamp."""
-    return df.withColumns({"date": utc_date(ts), "hour_of_day": utc_hour(ts)})
+def with_time_buckets(df: DataFrame, ts: str = "signal_timestamp", zone: str = "UTC") -> DataFrame:
+    """Add the ``date`` and ``hour_of_day`` (0-23) that clocks in ``zone`` show at the timestamp."""
+    return df.withColumns({"date": utc_date(in_zone(ts, zone)), "hour_of_day": utc_hour(in_zone(ts, zone))})
 
 
 def with_grid_cell(df: DataFrame, decimals: int = DEFAULT_DECIMALS) -> DataFrame:
@@ -62,22 +62,17 @@ def line_hour_stats(
     day: str | dt.date | None = None,
     exact: bool = False,
     rsd: float = VEHICLES_RSD,
+    zone: str = "UTC",
 ) -> DataFrame:
-    """Pings and distinct vehicles per UTC date, hour and line.
+    """Pings and distinct vehicles per date and hour, as clocks in ``zone`` show them, and line.
 
     ``day`` restricts the input to one UTC day; without it every day of the
     input is covered. Lines are compared as stored and a null line is its own
     group; null vehicles are not counted.
     """
     df = silver if day is None else on_day(silver, day)
-    ts = F.col("signal_timestamp")
     return (
-        df.select(
-            utc_date(ts).alias("date"),
-            utc_hour(ts).alias("hour_of_day"),
-            "line_number",
-            "vehicle_id",
-        )
+        with_time_buckets(df, zone=zone)
         .groupBy("date", "hour_of_day", "line_number")
         .agg(
             F.count(F.lit(1)).alias("total_signals_count"),

@@ -40,14 +40,15 @@ def drop_depots(heatmap: DataFrame, max_density: int = MAX_DENSITY) -> DataFrame
     return heatmap.filter(F.col("traffic_density") < max_density)
 
 
-def training_frame(heatmap: DataFrame, max_density: int = MAX_DENSITY) -> DataFrame:
-    """Model rows from a heatmap: the three features and density as a double label.
+def training_frame(heatmap: DataFrame, max_density: int = MAX_DENSITY, carry: Sequence[str] = ()) -> DataFrame:
+    """Model rows from a heatmap: the three features and density as a double label, after the columns to ``carry``.
 
     Parked-fleet cells and cells with a NaN coordinate are left out; (0, 0)
     and out-of-range cells stay.
     """
     usable = drop_depots(heatmap, max_density).filter(~F.isnan("grid_lat") & ~F.isnan("grid_lon"))
     return usable.select(
+        *carry,
         F.col("grid_lat").cast("double"),
         F.col("grid_lon").cast("double"),
         F.col("hour_of_day").cast("int"),

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
+from fleetlake.operators import aggregates, cleanse, feed, fields
 from fleetlake.operators import bronze as bronze_ops
-from fleetlake.operators import cleanse, feed
 from fleetlake.plans.common import DEFAULT_AS_OF, load, output_dir, run_clock
 from fleetlake.sources import responses, tables
+from fleetlake.sources.versions import read_with_rewrites
 
 BRONZE_TABLE = "raw_pings"
 POLLS_TABLE = "feed_polls"
@@ -38,9 +39,9 @@ def parse_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse.parse_pings(_bronze(spark, tables_dir))
 
 
-def rebuild_silver(bronze: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rebuild_silver(bronze: DataFrame, as_of=DEFAULT_AS_OF, feed_tz: str = "UTC") -> DataFrame:
     """Silver from a bronze snapshot with a repeatable survivor per key."""
-    return cleanse.dedupe_pings(cleanse.valid_pings(bronze, as_of))
+    return cleanse.dedupe_pings(cleanse.valid_pings(bronze, as_of, feed_tz=feed_tz))
 
 
 def silver_rebuild(
@@ -60,7 +61,7 @@ def silver_rebuild(
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver in its own columns, without the date partition column."""
-    return tables.read_table(spark, path, schema=schemas.SILVER).select(*schemas.SILVER_COLUMNS)
+    return read_with_rewrites(spark, path, schemas.STORED_SILVER, schemas.SILVER_DATE).select(*schemas.SILVER_COLUMNS)
 
 
 def bronze_rejects(
@@ -94,7 +95,7 @@ def polls_to_silver(
     messages = responses.split_successful(load(spark, tables_dir, POLLS_TABLE))
     tables.append_table(bronze_ops.messages_to_bronze(messages, stamp), bronze_path)
     this_run = tables.read_table(spark, bronze_path).filter(F.col("ingestion_time") == F.lit(stamp))
-    cleanse.append_new_pings(cleanse.valid_pings(this_run, as_of), silver_path, as_of)
+    cleanse.append_new_pings(cleanse.valid_pings(this_run, as_of), silver_path)
     return rebuild_silver(this_run, as_of).select(*schemas.SILVER_COLUMNS)
 
 
@@ -106,3 +107,28 @@ def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     that repeat the feed's previous snapshot.
     """
     return feed.feed_health(load(spark, tables_dir, POLLS_TABLE))
+
+
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and value type in the bronze history, to notice when the feed departs from its schema."""
+    return fields.payload_fields(_bronze(spark, tables_dir))
+
+
+def local_day_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    feed_zone: str = "Europe/Berlin",
+    as_of: str = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+    fmt: str = tables.DEFAULT_FORMAT,
+) -> DataFrame:
+    """Rebuild silver and the line-hour statistics with times, days and hours of the feed's own zone.
+
+    Both tables are replaced, in the storage format ``fmt``; returns the statistics.
+    """
+    lake = output_dir(spark, out_dir, "local")
+    silver, stats = f"{lake}/silver", f"{lake}/line_hour_stats"
+    cleanse.write_silver(rebuild_silver(_bronze(spark, tables_dir), as_of, feed_zone), silver, fmt=fmt)
+    local = aggregates.line_hour_stats(tables.read_table(spark, silver, fmt, schemas.STORED_SILVER), exact=True, zone=feed_zone)
+    tables.replace_table(local, stats, fmt)
+    return tables.read_table(spark, stats, fmt, schemas.LINE_HOUR_STATS)

@@ -17,6 +17,8 @@ from fleetlake.streaming import live, stages
 # Messages published to a landing folder: the payload and the publish time.
 PUBLISHED = T.StructType([T.StructField("value", T.BinaryType()), T.StructField("timestamp", T.TimestampType())])
 
+KEYED = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+
 
 def responses_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each ping of the landed 2xx responses as one message; returns the messages."""
@@ -73,6 +75,14 @@ def live_line_hour_stats(spark: SparkSession, tables_dir: str, out_dir: str | No
     return live.current_stats(spark, results)
 
 
+def publish_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each clean ping as one message keyed by its vehicle; returns the messages."""
+    lake = output_dir(spark, out_dir, "lake")
+    landing = f"{lake}/positions_topic"
+    stages.publish_positions(spark, table_path(tables_dir, "vehicle_positions"), f"{lake}/_checkpoints/positions_topic", topic_landing=landing)
+    return tables.read_table(spark, landing, schema=KEYED)
+
+
 def live_fleet_map(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Every vehicle's newest position, kept current over the topic's messages; returns the map."""
     lake = output_dir(spark, out_dir, "lake")

@@ -11,10 +11,13 @@ recomputing the heatmap, and a seeded forest comes out the same every run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import aggregates
@@ -224,3 +227,43 @@ def run_log(
     out = output_dir(spark, out_dir, "models")
     record_run(spark, train_density_model(spark, tables_dir, day), out, experiment, run_name)
     return tables.read_table(spark, f"{out}/runs")
+
+
+BACKTEST_COLUMNS = "test_date date, train_rows bigint, test_rows bigint, mean_rmse double, model_rmse double"
+
+
+def density_backtest(spark: SparkSession, tables_dir: str, num_trees: int = 50, max_depth: int = 10, out_dir: str | None = None) -> DataFrame:
+    """How well density is forecast for unseen days: each date is predicted from all earlier ones.
+
+    ``mean_rmse`` is the error of always predicting the mean of the earlier dates. Every
+    test row is stored with its label and prediction, in ``backtest_predictions``.
+    """
+    path = f"{output_dir(spark, out_dir, 'models')}/backtest_predictions"
+    tables.checkpoint_root(spark)
+    heatmap = aggregates.grid_heatmap(load(spark, tables_dir, SILVER_TABLE), exact=True, by_date=True)
+    rows = density.fixed_layout(density.training_frame(heatmap, carry=("date",)), density.LAYOUT_PARTITIONS, ["date", *density.FEATURES])
+    rows = rows.checkpoint(eager=True)
+    dates = [row.date for row in rows.select("date").distinct().orderBy("date").collect()]
+
+    def forecast(date) -> DataFrame:
+        """The date's rows with their prediction and what is known of the rows before."""
+        earlier = rows.filter(F.col("date") < F.lit(date))
+        model = density.density_pipeline(numTrees=num_trees, maxDepth=max_depth)[0].fit(earlier)
+        known = earlier.agg(F.count("label"), F.avg("label")).first()
+        scored = density.predict(model, rows.filter(F.col("date") == F.lit(date)))
+        return scored.select(F.col("date").alias("test_date"), *density.FEATURES, "label", "prediction", F.lit(known[0]).alias("train_rows"), F.lit(known[1]).alias("train_mean"))
+
+    if len(dates) < 2:
+        return spark.createDataFrame([], BACKTEST_COLUMNS)
+    # Forests are built in rounds with little work each, so a few are fitted at the same time.
+    with ThreadPoolExecutor(4) as pool:
+        forecasts = list(pool.map(inheritable_thread_target(spark)(forecast), dates[1:]))
+    tables.replace_table(reduce(DataFrame.unionByName, forecasts), path)
+
+    def rmse(guess: str) -> Column:
+        """Root mean squared error of a column."""
+        return F.sqrt(F.avg(F.pow(F.col("label") - F.col(guess), 2)))
+
+    found = tables.read_table(spark, path).groupBy("test_date", "train_rows")
+    errors = found.agg(F.count("label").alias("test_rows"), rmse("train_mean").alias("mean_rmse"), rmse("prediction").alias("model_rmse"))
+    return errors.select("test_date", F.col("train_rows").cast("bigint").alias("train_rows"), "test_rows", "mean_rmse", "model_rmse")

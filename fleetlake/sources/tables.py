@@ -118,6 +118,17 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names and sizes of the data files in a folder."""
+    handle = _hadoop_fs(spark, path)
+    if handle is None:
+        found = {name: os.path.getsize(f"{_local(path)}/{name}") for name in list_folder(spark, path)}
+    else:
+        fs, hadoop_path = handle
+        found = {status.getPath().getName(): status.getLen() for status in fs.listStatus(hadoop_path)}
+    return {name: size for name, size in found.items() if name[0] not in "_."}
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the running job made itself."""
     handle = _hadoop_fs(spark, path)

@@ -32,19 +32,34 @@ def kafka_options(
     fail the query. Credentials go in ``sasl_jaas_config``, supplied by the
     caller from its secret store.
     """
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": starting_offsets,
-        "failOnDataLoss": str(fail_on_data_loss).lower(),
-    }
+    options = {"subscribe": topic, "startingOffsets": starting_offsets, "failOnDataLoss": str(fail_on_data_loss).lower()}
+    return options | _connection(servers, security_protocol, sasl_mechanism, sasl_jaas_config) | (extra or {})
+
+
+def kafka_sink_options(
+    servers: str,
+    topic: str,
+    security_protocol: str | None = "SASL_SSL",
+    sasl_mechanism: str | None = "PLAIN",
+    sasl_jaas_config: str | None = None,
+    extra: dict[str, str] | None = None,
+) -> dict[str, str]:
+    """Options for publishing to a topic, secured like :func:`kafka_options`.
+
+    Producer settings, such as ``kafka.acks`` or ``kafka.compression.type``, go in ``extra``.
+    """
+    return {"topic": topic} | _connection(servers, security_protocol, sasl_mechanism, sasl_jaas_config) | (extra or {})
+
+
+def _connection(servers: str, security_protocol: str | None, sasl_mechanism: str | None, sasl_jaas_config: str | None) -> dict[str, str]:
+    """Address and credentials of a broker."""
+    options = {"kafka.bootstrap.servers": servers}
     if security_protocol:
         options["kafka.security.protocol"] = security_protocol
     if sasl_mechanism:
         options["kafka.sasl.mechanism"] = sasl_mechanism
     if sasl_jaas_config:
         options["kafka.sasl.jaas.config"] = sasl_jaas_config
-    options.update(extra or {})
     return options
 
 
@@ -71,6 +86,22 @@ def as_messages(df: DataFrame, value: str = "value") -> DataFrame:
     return df.select(F.col(value).cast("string").alias("value"))
 
 
+def position_messages(silver: DataFrame) -> DataFrame:
+    """One message per ping: its vehicle as ``key`` and all columns as a JSON object in ``value``.
+
+    Times are ISO 8601 in UTC with microseconds. Missing values are left out, and so
+    are coordinates that are not finite, which JSON cannot hold.
+    """
+    columns = []
+    for name in schemas.SILVER_COLUMNS:
+        column = F.col(name)
+        if name in ("latitude", "longitude"):
+            column = F.when(~F.isnan(column) & (F.abs(column) != float("inf")), column)
+        columns.append(column.alias(name))
+    written = F.to_json(F.struct(*columns), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
+    return silver.select(F.col("vehicle_id").alias("key"), written.alias("value"))
+
+
 def publish(
     messages: DataFrame,
     checkpoint: str,

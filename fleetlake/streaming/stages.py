@@ -80,6 +80,7 @@ def bronze_to_silver(
     checkpoint: str,
     as_of: str | dt.datetime | None = None,
     max_age_days: int = cleanse.MAX_AGE_DAYS,
+    feed_tz: str = "UTC",
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -96,10 +97,29 @@ def bronze_to_silver(
     bronze = parts[0]
     for part in parts[1:]:
         bronze = bronze.unionByName(part)
-    pings = cleanse.valid_pings(bronze, as_of, max_age_days)
+    pings = cleanse.valid_pings(bronze, as_of, max_age_days, feed_tz)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         """Append the batch's new keys; a retried batch finds them stored already."""
-        cleanse.append_new_pings(batch, silver_path, as_of, max_age_days)
+        cleanse.append_new_pings(batch, silver_path)
 
     return run_available(pings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), processing_time=processing_time)
+
+
+def publish_positions(
+    spark: SparkSession,
+    silver_path: str,
+    checkpoint: str,
+    topic_landing: str | None = None,
+    kafka: dict[str, str] | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Publish every new silver ping as one message keyed by its vehicle.
+
+    ``kafka`` holds the broker's options (:func:`fleetlake.sources.topic.kafka_sink_options`);
+    without a broker, messages are appended to ``topic_landing``.
+    """
+    pings = tables.read_table_stream(spark, silver_path, schemas.SILVER, max_files_per_trigger=max_files_per_trigger)
+    writer = topic.publish(topic.position_messages(pings), checkpoint, options=kafka, landing_path=topic_landing)
+    return run_available(writer, processing_time=processing_time)
