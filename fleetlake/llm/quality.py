@@ -1,15 +1,15 @@
 """Quality rules: reject junk documents and pages made of their site's boilerplate.
 
 Base rules look at one text: too few words, or too many words inside repeated
-three-word windows. The site rule looks across documents: a line is boilerplate
-when more than ``max_docs`` different pages of one host have it beside text of
-their own. A document is depleted, and rejected, when less than
+three-word windows. The site rule looks across documents: a line, white space at
+its ends and case aside, is boilerplate when more than ``max_docs`` different pages
+of one host have it. A document is depleted, and rejected, when less than
 ``min_kept_share`` of its characters lies outside boilerplate lines.
 
 Copies of one page also share all their lines, yet a copied page is no worse for
 it (removing copies is another step). Equal texts of a host therefore count as one
-page, and edited copies do not count: an edit puts a line in the place of a shared
-one, so the page lacks a line that most pages have next to one of its lines.
+page. Edited copies count only if they have text of their own: a line that is no
+edited version of a common one, which would still have word sequences of it.
 
 Everything is a built-in Spark expression. Null and empty texts have no words and
 fail the base rules; a null host is a host of its own. The verdict follows from a
@@ -19,7 +19,7 @@ like all others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.common import let, load, stored
@@ -28,6 +28,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_DOCS = 20
 MIN_KEPT_SHARE = 0.3
+CLUES = 4
 
 _BLANK = r"[ \t-\r]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -93,36 +94,42 @@ def _page() -> list[Column]:
     return [F.coalesce("source", F.lit("")).alias("host"), F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("page")]
 
 
+def _clues(line: Column) -> Column:
+    """A few hashed three-word windows of a line, which an edited version of it mostly keeps."""
+    windows = let(
+        words(line),
+        lambda w: F.when(F.size(w) >= 3, F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(w[i], w[i + 1], w[i + 2]))),
+    )
+    return F.slice(F.array_sort(F.array_distinct(F.coalesce(windows, F.array().cast("array<bigint>")))), 1, CLUES)
+
+
 def page_lines(docs: DataFrame) -> DataFrame:
-    """``(host, page, at, line, chars)``, one row for each different line of a page, in order."""
-    lines = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), F.trim), lambda line: line != "")
-    digests = F.array_distinct(F.transform(lines, lambda line: F.struct(F.xxhash64(F.lower(line)).alias("line"), F.length(line).alias("chars"))))
-    pages = docs.select(*_page(), digests.alias("lines")).dropDuplicates(["host", "page"])
-    return pages.select("host", "page", F.posexplode("lines").alias("at", "one")).select("host", "page", "at", "one.line", "one.chars")
+    """``(host, page, line, chars, clues)``, one row for each different line of a page."""
+    trimmed = F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")))
+    lines = F.filter(F.array_distinct(trimmed), lambda line: line != "")
+    pages = docs.select(*_page(), lines.alias("lines")).dropDuplicates(["host", "page"])
+    one = pages.select("host", "page", F.explode("lines").alias("text"))
+    return one.select("host", "page", F.xxhash64("text").alias("line"), F.length("text").alias("chars"), _clues(F.col("text")).alias("clues"))
 
 
-def _edited_copies(shared: DataFrame) -> DataFrame:
-    """``(host, page)`` of pages without a line that most pages have next to one of theirs."""
-    in_order = Window.partitionBy("host", "page").orderBy("at")
-    follows = F.lead("at").over(in_order) == F.col("at") + 1
-    pairs = shared.select("host", "line", "pages", F.when(follows, F.struct(F.lead("line").over(in_order).alias("line"), F.lead("pages").over(in_order).alias("pages"))).alias("next"))
-    counted = pairs.filter("next is not null").groupBy("host", "line", "pages", "next").agg(F.count("host").alias("n"))
-    after = counted.filter("2 * n > pages").select("host", "line", F.col("next.line").alias("usual"))
-    before = counted.filter("2 * n > next.pages").select("host", F.col("next.line").alias("line"), F.col("line").alias("usual"))
-    expected = shared.join(after.union(before), ["host", "line"]).select("host", "page", F.col("usual").alias("line")).distinct()
-    return expected.join(shared, ["host", "page", "line"], "left_anti").select("host", "page").distinct()
+def _with_own_text(lines: DataFrame, common: DataFrame, shared: DataFrame) -> DataFrame:
+    """``(host, page)`` of pages with a line that is neither common on their host nor an edited common line."""
+    own = lines.join(shared.select("host", "page").distinct(), ["host", "page"], "left_semi").join(common, ["host", "line"], "left_anti")
+    known = common.select("host", F.explode("clues").alias("clue")).distinct()
+    edited = own.select("host", "page", "line", F.explode("clues").alias("clue")).join(known, ["host", "clue"], "left_semi")
+    return own.join(edited, ["host", "page", "line"], "left_anti").select("host", "page").distinct()
 
 
 def depleted_pages(docs: DataFrame, max_docs: int = MAX_DOCS, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """``(host, page)`` of texts that boilerplate lines leave with too little of their own."""
     lines = stored(page_lines(docs), "page-lines")
-    common = lines.groupBy("host", "line").agg(F.count("page").alias("pages")).filter(F.col("pages") > max_docs)
-    shared = stored(lines.join(common, ["host", "line"]), "shared-lines")
-    totals = lines.groupBy("host", "page").agg(F.count("line").alias("n_lines"), F.sum("chars").alias("all_chars"))
-    with_own_text = shared.groupBy("host", "page").agg(F.count("line").alias("n_shared")).join(totals, ["host", "page"]).filter("n_shared < n_lines")
-    different = with_own_text.join(_edited_copies(shared), ["host", "page"], "left_anti").select("host", "page")
+    common = lines.groupBy("host", "line").agg(F.count("page").alias("pages"), F.min("clues").alias("clues")).filter(F.col("pages") > max_docs)
+    common = stored(common, "common-lines")
+    shared = stored(lines.drop("clues").join(common.select("host", "line"), ["host", "line"]), "shared-lines")
+    different = _with_own_text(lines, common, shared)
     boilerplate = shared.join(different, ["host", "page"]).groupBy("host", "line").agg(F.count("page").alias("n")).filter(F.col("n") > max_docs)
     lost = shared.join(boilerplate, ["host", "line"], "left_semi").groupBy("host", "page").agg(F.sum("chars").alias("lost_chars"))
+    totals = lines.groupBy("host", "page").agg(F.sum("chars").alias("all_chars"))
     return lost.join(totals, ["host", "page"]).filter(F.col("all_chars") - F.col("lost_chars") < min_kept_share * F.col("all_chars")).select("host", "page")
 
 
