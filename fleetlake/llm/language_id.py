@@ -15,7 +15,6 @@ trained on. Rows that repeat a training document count again.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,7 +30,6 @@ FOLDS = 5
 AMBIGUOUS = 0.1
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
@@ -94,7 +92,7 @@ class CodewordModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language of a text and a score from 0 (two languages fit alike) to 1."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         if len(self.languages) == 1:
             return self.languages[0], 1.0

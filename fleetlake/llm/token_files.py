@@ -5,7 +5,7 @@ documents. Within a shard the pairs of neighbouring ids found most often are
 replaced by new symbols, again and again, until no pair is frequent. A shard is
 one row of a Parquet table:
 
-* ``part``, ``first_doc``: its place in the order
+* ``part``, ``shard``: its place in the order
 * ``doc_ids``, ``doc_ends``: its documents and where each ends, in ids
 * ``symbols``: what is left of the sequence, little-endian unsigned 16- or 32-bit
 * ``rules``: pairs of unsigned 32-bit symbols; rule k stands for symbol ``base + k``
@@ -26,6 +26,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ MIN_PAIRS = 64
 CACHE_WORDS = 1_000_000
 
 SHARDS = (
-    "part int, first_doc bigint, n_ids bigint, base int, doc_ids array<bigint>, doc_ends array<bigint>, "
+    "part int, shard int, n_ids bigint, base int, doc_ids array<bigint>, doc_ends array<bigint>, "
     "symbols binary, rules binary, lengths binary"
 )
 _SPACE_AFTER_BLANK = re.compile(r"\s |^ ")
@@ -61,6 +62,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # A text that spells out a special token holds ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
@@ -97,7 +99,8 @@ def compress(ids: np.ndarray, base: int, min_pairs: int = MIN_PAIRS) -> tuple[np
     """Re-Pair: ``(symbols, rules, lengths)`` of an id sequence.
 
     Each pass replaces many frequent pairs at once. They are chosen so that no
-    symbol ends one pair and starts another, hence their occurrences never overlap.
+    symbol ends one pair and starts another, hence their occurrences never overlap;
+    a pair of equal symbols is replaced at every second place of a run.
     """
     symbols, rules, lengths = ids.astype(np.uint64), [np.empty((0, 2), np.uint64)], np.ones(0, np.uint64)
     while len(symbols) > 1:
@@ -108,7 +111,7 @@ def compress(ids: np.ndarray, base: int, min_pairs: int = MIN_PAIRS) -> tuple[np
         starts, ends, chosen = set(), set(), []
         for pair in found[np.argsort(-counts, kind="stable")][: int((counts >= min_pairs).sum())].tolist():
             left, right = pair >> 32, pair & 0xFFFFFFFF
-            if left != right and left not in ends and right not in starts:
+            if left not in ends and right not in starts and (left != right or left not in starts and right not in ends):
                 starts.add(left)
                 ends.add(right)
                 chosen.append(pair)
@@ -118,6 +121,9 @@ def compress(ids: np.ndarray, base: int, min_pairs: int = MIN_PAIRS) -> tuple[np
         first = base + len(lengths)
         at = np.minimum(np.searchsorted(new, pairs), len(new) - 1)
         hit = np.flatnonzero(new[at] == pairs)
+        # Only pairs of equal symbols can follow each other directly: a run of them.
+        heads = np.flatnonzero(np.diff(hit, prepend=-2) > 1)
+        hit = hit[(hit - np.repeat(hit[heads], np.diff(np.append(heads, len(hit))))) % 2 == 0]
         symbols[hit] = at[hit].astype(np.uint64) + np.uint64(first)
         symbols = np.delete(symbols, hit + 1)
         sides = np.stack([new >> np.uint64(32), new & np.uint64(0xFFFFFFFF)], axis=1)
@@ -146,12 +152,12 @@ def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return symbols
 
 
-def _shard(part: int, docs: list[tuple[int, np.ndarray]], base: int) -> tuple:
+def _shard(part: int, shard: int, docs: list[tuple[int, np.ndarray]], base: int) -> tuple:
     ends = np.cumsum([len(ids) for _, ids in docs])
     symbols, rules, lengths = compress(np.concatenate([ids for _, ids in docs]), base)
     narrow = "<u2" if base + len(rules) <= 1 << 16 else "<u4"
     return (
-        part, docs[0][0], int(ends[-1]), base, [doc_id for doc_id, _ in docs], ends.tolist(),
+        part, shard, int(ends[-1]), base, [doc_id for doc_id, _ in docs], ends.tolist(),
         symbols.astype(narrow).tobytes(), rules.astype("<u4").tobytes(), lengths.astype("<u4").tobytes(),
     )
 
@@ -174,17 +180,18 @@ def read_document(shard: dict, position: int) -> np.ndarray:
 
 
 def write_shards(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Shard rows of ``(doc_id, text)`` documents, in ascending ``doc_id`` order by ``part`` and ``first_doc``."""
+    """Shard rows of ``(doc_id, text)`` documents, in ascending ``doc_id`` order by ``part`` and ``shard``."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode one range of documents and cut it into shards."""
         encoder, part = _shared_encoder(tokenizer_json), TaskContext.get().partitionId()
         base, waiting, size = encoder.tokenizer.get_vocab_size(), [], 0
+        shards = count()
         schema = _shard_schema()
 
         def batch() -> pa.RecordBatch:
             """The waiting documents as one shard."""
-            return pa.record_batch([pa.array([value], f.type) for value, f in zip(_shard(part, waiting, base), schema)], schema=schema)
+            return pa.record_batch([pa.array([value], f.type) for value, f in zip(_shard(part, next(shards), waiting, base), schema)], schema=schema)
 
         for doc_id, ids in _encoded(batches, encoder):
             waiting.append((doc_id, ids))
@@ -210,7 +217,7 @@ def _encoded(batches: Iterable[pa.RecordBatch], encoder: WordEncoder, rows: int
 
 def _shard_schema() -> pa.Schema:
     longs = pa.list_(pa.int64())
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), longs, longs, pa.binary(), pa.binary(), pa.binary()]
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), longs, longs, pa.binary(), pa.binary(), pa.binary()]
     return pa.schema(list(zip([field.split()[0] for field in SHARDS.split(", ")], kinds)))
 
 
@@ -239,18 +246,15 @@ def read_index(shards: DataFrame) -> DataFrame:
     """
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     before = F.coalesce(F.sum("part_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    order = Window.partitionBy("part").orderBy(F.col("first_doc").asc_nulls_first(), "last_doc").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     places = (
-        shards.select("part", "first_doc", F.element_at("doc_ids", -1).alias("last_doc"), "n_ids")
+        shards.select("part", "shard", "n_ids")
         .withColumn("inside", F.coalesce(F.sum("n_ids").over(order), F.lit(0)))
         .join(parts.select("part", before.alias("before")), "part")
-        .select("part", "first_doc", "last_doc", (F.col("before") + F.col("inside")).alias("start"))
+        .select("part", "shard", (F.col("before") + F.col("inside")).alias("start"))
     )
-    placed = shards.withColumn("last_doc", F.element_at("doc_ids", -1)).alias("s").join(
-        places.alias("p"),
-        (F.col("s.part") == F.col("p.part")) & F.col("s.first_doc").eqNullSafe(F.col("p.first_doc")) & F.col("s.last_doc").eqNullSafe(F.col("p.last_doc")),
-    )
-    return placed.select("p.start", "s.base", "s.doc_ids", "s.doc_ends", "s.symbols", "s.rules", "s.lengths").mapInArrow(
+    placed = shards.join(places, ["part", "shard"])
+    return placed.select("start", "base", "doc_ids", "doc_ends", "symbols", "rules", "lengths").mapInArrow(
         _checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     )
 

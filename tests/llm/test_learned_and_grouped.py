@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
 from fleetlake.llm import language_id, line_dedup, near_dedup, passage_dedup, piece_encoding, quality, secret_scan, token_files
@@ -173,3 +174,27 @@ def test_empty_tables(spark):
 def test_codewords_differ():
     for n in (2, 4, 6, 20):
         assert len({tuple(code) for code in language_id.codewords(n)}) == n
+
+
+def test_long_rows_with_one_id_stay_single(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        docs = spark.createDataFrame([(7, word * 300_000) for word in (" one", " two", " six")] + [(None, "x")], "doc_id long, text string")
+        shards = token_files.write_shards(docs, file.read()).persist()
+    found = token_files.read_index(shards).orderBy("start").collect()
+    assert [(r.doc_id, r.start, r.n_tokens) for r in found] == [(None, 0, 2), (7, 2, 300_001), (7, 300_003, 300_001), (7, 600_004, 300_001)]
+    # Each of the long rows is a run of one id.
+    assert sum(len(r.symbols) for r in shards.collect()) < 10_000
+
+
+def test_a_run_of_one_id_shrinks_and_reads_back():
+    for n in (200_000, 200_001, 65):
+        ids = np.concatenate([np.arange(50), np.full(n, 7), np.arange(50)]).astype(np.uint32)
+        symbols, rules, lengths = token_files.compress(ids, 1000)
+        assert len(symbols) < 250
+        assert np.array_equal(token_files.expand(symbols, rules, 1000), ids)
+
+
+def test_signs_and_numerals_are_no_letters():
+    model = language_id.CodewordModel(["de", "en"], np.ones((2, language_id.BUCKETS)))
+    assert {model.predict(text)[0] for text in ("½ ² Ⅷ 12 !", "", None)} == {language_id.UNDETERMINED}
+    assert model.predict("é")[0] in ("de", "en")
