@@ -1,27 +1,29 @@
 """Encode texts with the pieces of a SentencePiece model, relationally.
 
-A text is cut into words: letters, digits or signs, each with the space before
-them, as hardly any piece mixes these. Each different word is encoded once:
+A text is cut into words where no piece could cross the cut: before spaces, and
+between letters, digits and signs. Each different word is encoded once:
 
 1. its substrings up to the length of the longest piece are exploded,
 2. an equi-join with the piece table leaves the edges of the word's lattice,
-3. edges are grouped by word and folded from left to right into the path with
-   the highest score (Viterbi), with Spark's ``aggregate``.
+3. edges are grouped by word and folded into a path with Spark's ``aggregate``.
 
-Characters that no piece covers become byte pieces. Texts then look their words
-up, block by block of documents, so that a task holds one block and its words.
+For unigram models, which score pieces by log probability, the fold goes from left
+to right and keeps the best path to each position (Viterbi). BPE models number
+their merges instead: edges are then taken in that order, and one that joins
+exactly two neighbouring parts of the word merges them. Both give the model's own ids.
 
-Unigram models score pieces by log probability. BPE models only number their
-merges; a piece then scores the logarithm of its rank, as word frequencies
-follow ranks. Paths use the model's pieces, but where BPE merges in another
-order they can differ from its own encoding; every path decodes to its text.
+Characters that no piece covers become byte pieces. Texts then look their words
+up, block by block of about ``BLOCK_BYTES``, so that a task holds one block and its
+words; a longer text is a block of its own. The few words of over ``MAX_WORD``
+characters are encoded where their text is.
 
-Words of over ``MAX_WORD`` characters are encoded in parts. Null texts are
-empty and have no ids. Rows that repeat a ``doc_id`` are encoded one by one.
+Null texts are empty and have no ids. Rows that repeat a ``doc_id`` or have none are
+encoded one by one.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 import zlib
@@ -33,13 +35,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.common import load, map_batches
+from fleetlake.sources.tables import with_row_id
 
-MAX_WORD = 48
-BLOCK_DOCS = 8000
+MAX_WORD = 62
+BLOCK_BYTES = 16 << 20
 
-# Runs of letters (all of non-ASCII among them), digits or signs; further spaces before a word are a word of their own.
-_RUNS = [r"[^\x00-@\[-`{-\x7F]", "[0-9]", r"[\x00-\x1F!-/:-@\[-`{-\x7F]"]
-_WORD = "|".join([f" {{1,{MAX_WORD}}}(?= )", *[f" ?{run}{{1,{MAX_WORD}}}" for run in _RUNS], " "])
+_LETTER, _DIGIT, _SIGN = r"[^\x00-@\[-`{-\x7F]", "[0-9]", r"[\x00-\x1F!-/:-@\[-`{-\x7F]"
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 _BYTE_SCORE = -30.0
 
@@ -65,10 +66,26 @@ class PieceTable:
             text = name.replace("▁", " ")
             self.bytes[i] = text.encode()
             self.pieces.append((text, i, processor.get_score(i)))
-        scores = sorted((score for _, _, score in self.pieces), reverse=True)
-        if all(score == int(score) for score in scores):
-            self.pieces = [(text, i, -float(np.log(2 + scores[0] - score))) for text, i, score in self.pieces]
+        self.merges = all(score == int(score) for _, _, score in self.pieces)
         self.longest = max(len(text) for text, _, _ in self.pieces)
+        self.known = {text: (-score, i) for text, i, score in self.pieces}
+        self.word = self._word_pattern()
+
+    def _word_pattern(self) -> str:
+        """Pattern of the words of a text, none of which shares a piece with its neighbour."""
+        kinds = [re.compile(kind).match for kind in (_LETTER, _DIGIT, _SIGN)]
+        joints = set()
+        for text in self.known:
+            for a, b in zip(text.lstrip(" "), text.lstrip(" ")[1:]):
+                if [bool(kind(a)) for kind in kinds] != [bool(kind(b)) for kind in kinds]:
+                    joints |= {a, b}
+        joints = {c for c in joints if not c.isascii()} or joints
+        if any(c.isascii() for c in joints):
+            return " *[^ ]+| +"
+        # Quotation marks and the like stand beside letters and signs in one piece, so they join both.
+        joint = f"[{re.escape(''.join(sorted(joints)))}]" if joints else "(?!)"
+        after = f"(?:{joint}+|(?<={joint})(?:{_LETTER}+|{_SIGN}+))*" if joints else ""
+        return f" *(?:{_DIGIT}+|(?:{_LETTER}+|{_SIGN}+){after})| +"
 
     def with_bytes(self, ids: np.ndarray) -> np.ndarray:
         """``ids`` with every negative code point replaced by the pieces of its bytes."""
@@ -76,6 +93,55 @@ class PieceTable:
             return ids
         return np.array([j for i in ids for j in ([i] if i >= 0 else [self.byte_ids[b] for b in chr(-i).encode()])], np.int32)
 
+    def encode_word(self, word: str) -> np.ndarray:
+        """Ids of one word of any length, by merging its best neighbours until none are left."""
+        if not self.merges:
+            return self._best_split(word)
+        ends, starts = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+        queue: list[tuple[float, int, int, int]] = []
+
+        def offer(start: int) -> None:
+            """Queue the part at ``start`` with the one after it, if they make a piece."""
+            middle = ends[start]
+            if start >= 0 and middle < len(word) and (found := self.known.get(word[start : ends[middle]])):
+                heapq.heappush(queue, (found[0], start, middle, ends[middle]))
+
+        for start in range(len(word)):
+            offer(start)
+        gone = set()
+        while queue:
+            _, start, middle, end = heapq.heappop(queue)
+            if start in gone or ends[start] != middle or ends[middle] != end:
+                continue
+            gone.add(middle)
+            ends[start] = end
+            if end < len(word):
+                starts[end] = start
+            offer(start)
+            if start:
+                offer(starts[start])
+        ids, at = [], 0
+        while at < len(word):
+            found = self.known.get(word[at : ends[at]])
+            ids.append(found[1] if found else -ord(word[at]))
+            at = ends[at]
+        return np.array(ids, np.int64)
+
+    def _best_split(self, word: str) -> np.ndarray:
+        """Ids of the pieces with the highest total score."""
+        best = [(0.0, 0, 0)]
+        for end in range(1, len(word) + 1):
+            ways = [(best[end - 1][0] + _BYTE_SCORE, end - 1, -ord(word[end - 1]))]
+            for start in range(max(0, end - self.longest), end):
+                if found := self.known.get(word[start:end]):
+                    ways.append((best[start][0] - found[0], start, found[1]))
+            best.append(max(ways))
+        ids, at = [], len(word)
+        while at:
+            ids.append(best[at][2])
+            at = best[at][1]
+        return np.array(ids[::-1], np.int64)
+
     def decode(self, ids) -> str:
         """Text of an id sequence, without the space put before its first word."""
         return b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")[1:]
@@ -96,6 +162,28 @@ def _best_path(edges: Column) -> Column:
     return F.aggregate(edges, start, step, lambda best: F.element_at(best, -1)["ids"])
 
 
+def _merged(edges: Column, size: Column) -> Column:
+    """Ids of a word after merging along its edges, in the order of the model's merges.
+
+    The state has a bit for each place where two parts of the word meet. An edge
+    merges if it runs from one such place to another with exactly one in between.
+    """
+    full = F.call_function("shiftleft", F.lit(1).cast("bigint"), size) - 1 + F.call_function("shiftleft", F.lit(1).cast("bigint"), size)
+
+    def step(places: Column, edge: Column) -> Column:
+        """Take the place between the two parts away."""
+        between = places.bitwiseAND(edge["inside"])
+        joins = (places.bitwiseAND(edge["ends"]) == edge["ends"]) & (between != 0) & (between.bitwiseAND(between - 1) == 0)
+        return F.when(joins, places - between).otherwise(places)
+
+    def parts(places: Column) -> Column:
+        """Edges from each remaining place to the next."""
+        left = F.filter(edges, lambda e: (places.bitwiseAND(e["ends"]) == e["ends"]) & (places.bitwiseAND(e["inside"]) == 0))
+        return F.transform(F.array_sort(F.transform(left, lambda e: F.struct(e["start"], e["id"]))), lambda e: e["id"])
+
+    return F.aggregate(edges, full, step, parts)
+
+
 def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     """``(word, ids)`` of each different word."""
     spark = words.sparkSession
@@ -112,15 +200,22 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
         .filter("id is not null or end = start + 1")
         .select("word", "end", "start", F.coalesce("id", unknown).alias("id"), F.coalesce("score", F.lit(_BYTE_SCORE)).alias("score"))
     )
+    if table.merges:
+        start, end = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(name)) for name in ("start", "end")]
+        edge = F.struct((-F.col("score")).alias("rank"), "start", (start + end).alias("ends"), (end - start * 2).alias("inside"), "id")
+        lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        return lattice.select("word", _merged(F.col("edges"), F.length("word")).alias("ids"))
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "start", "score", "id"))).alias("edges"))
     return lattice.select("word", _best_path(F.col("edges")).alias("ids"))
 
 
-def _block_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The different words of each block of ``(block, text)`` rows."""
-    found, split = defaultdict(set), re.compile(_WORD).findall
+def _block_words(batch: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
+    """The different words of each block of ``(block, text)`` rows, but for very long ones."""
+    found, split = defaultdict(set), re.compile(pattern).findall
     for block, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
         found[block].update(split(f" {text}") if text else ())
+    for block, words in found.items():
+        found[block] = {word for word in words if len(word) <= MAX_WORD}
     blocks = np.repeat(np.array(list(found), np.int64), [len(words) for words in found.values()])
     return pa.record_batch([pa.array(blocks), pa.array([word for words in found.values() for word in words], pa.string())], ["of_block", "word"])
 
@@ -133,15 +228,16 @@ def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def encode_texts(docs: DataFrame, table: PieceTable) -> DataFrame:
     """``(doc_id, ids, n_tokens, decodes)`` of every row; ``decodes`` tells whether the ids give back the text."""
-    block = F.floor(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)) / BLOCK_DOCS)
-    rows = docs.select(block.alias("block"), F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("_row_id"), F.lit(size // BLOCK_BYTES + 1))
+    rows = with_row_id(docs).select(block.alias("block"), F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     # Dealt by word once: finding the different words, their lattices and the way back to the blocks all keep to it.
-    found = map_batches(rows.select("block", "text"), _block_words, "of_block bigint, word string").repartition("word")
+    found = map_batches(rows.select("block", "text"), lambda batch: _block_words(batch, table.word), "of_block bigint, word string").repartition("word")
     # Counting blocks makes both uses of the words read the same columns, so that they share one shuffle.
     different = found.groupBy("word").agg(F.count("of_block").alias("blocks")).filter("blocks > 0")
     known = found.join(encode_words(different, table), "word").select("of_block", "word", "ids")
     packed = map_batches(rows, _packed, "block bigint, doc_id bigint, packed binary")
-    split = re.compile(_WORD).findall
+    split = re.compile(table.word).findall
 
     def look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
         """Ids of the texts of one block; the ids of its words lie end to end in one array."""
@@ -152,7 +248,14 @@ def encode_texts(docs: DataFrame, table: PieceTable) -> DataFrame:
         encoded, decodes = [], []
         for packed in texts["packed"]:
             text = zlib.decompress(packed.as_py()).decode()
-            found = np.array([place[word] for word in split(f" {text}")] if text else [], np.int64)
+            words = split(f" {text}") if text else []
+            if len(text) >= MAX_WORD and (long := [word for word in set(words) if word not in place]):
+                # Very long words are encoded here, and their ids put after those of all others.
+                ids = [table.encode_word(word) for word in long]
+                place |= {word: len(sizes) + k for k, word in enumerate(long)}
+                flat, sizes = np.concatenate([flat, *ids]), np.append(sizes, [len(one) for one in ids])
+                starts = np.cumsum(sizes) - sizes
+            found = np.array([place[word] for word in words], np.int64)
             ends = np.cumsum(sizes[found])
             at = np.repeat(starts[found] - ends + sizes[found], sizes[found]) + np.arange(ends[-1] if len(ends) else 0)
             encoded.append(table.with_bytes(flat[at]))

@@ -113,6 +113,33 @@ def test_pieces_decode_to_every_text(docs, texts):
     assert all(library.decode(r.ids) == texts[r.doc_id] for r in rows if r.doc_id < 40)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "made up"])
+def test_pieces_are_the_ids_of_the_library(spark, data_dir, scale):
+    from sentencepiece import SentencePieceProcessor
+
+    if scale == "made up":
+        rng = random.Random(8)
+        odd = ["a  b   c", " lead", "trail  ", "x" * 5000, "=" * 700 + "ab" * 400, "(“who”), l’eau… «no». [x²]—“y”", "  \n\n\t z", "日本語 \U0001f600 É", "don't e.g. 3.14abc"]
+        odd += ["".join(rng.choice("ab,. '”“—é5…»") for _ in range(rng.randint(1, 400))) for _ in range(60)]
+        docs = spark.createDataFrame([(None, text, "x") for text in odd], SCHEMA)
+    else:
+        docs = spark.read.parquet(f"{data_dir}/{scale}/documents.parquet").filter("text is not null").select("doc_id", "text")
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = sorted(tuple(r.ids) for r in piece_encoding.encode_texts(docs, piece_encoding.read_model()).collect())
+    assert found == sorted(map(tuple, library.encode([r.text for r in docs.collect()])))
+
+
+def test_unigram_scores_give_the_best_path(spark):
+    table = piece_encoding.read_model()
+    table.merges, table.longest = False, 3
+    table.pieces = [("a", 1, -1.0), ("b", 2, -1.5), ("ab", 3, -2.0), ("ba", 4, -0.25), ("aba", 5, -9.0)]
+    table.known = {text: (-score, i) for text, i, score in table.pieces}
+    words = ["abab", "ba", "aab", "bbaba", "xa"]
+    found = {r.word: r.ids for r in piece_encoding.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), table).collect()}
+    assert found == {"abab": [1, 4, 2], "ba": [4], "aab": [1, 3], "bbaba": [2, 4, 4], "xa": [-120, 1]}
+    assert {w: table.encode_word(w).tolist() for w in words} == found
+
+
 def test_pieces_of_blocks_without_words_and_of_repeated_rows(spark):
     model = piece_encoding.read_model()
     rows = piece_encoding.encode_texts(spark.createDataFrame([(1, "", ""), (2, None, ""), (9_000, "a b", ""), (9_000, "a b", "")], SCHEMA), model).collect()
