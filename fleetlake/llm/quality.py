@@ -106,10 +106,10 @@ def _clues(line: Column) -> Column:
 def page_lines(docs: DataFrame) -> DataFrame:
     """``(host, page, line, chars, clues)``, one row for each different line of a page."""
     trimmed = F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")))
-    lines = F.filter(F.array_distinct(trimmed), lambda line: line != "")
+    different = F.filter(F.array_distinct(trimmed), lambda line: line != "")
+    lines = F.transform(different, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars"), _clues(line).alias("clues")))
     pages = docs.select(*_page(), lines.alias("lines")).dropDuplicates(["host", "page"])
-    one = pages.select("host", "page", F.explode("lines").alias("text"))
-    return one.select("host", "page", F.xxhash64("text").alias("line"), F.length("text").alias("chars"), _clues(F.col("text")).alias("clues"))
+    return pages.select("host", "page", F.inline("lines"))
 
 
 def _with_own_text(lines: DataFrame, common: DataFrame, shared: DataFrame) -> DataFrame:
