@@ -33,12 +33,14 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
     The parser stops at the end of the first value it reads. So the text is
     parsed as the first element of an array that a null ends: both are found
     only if nothing else stands before, between or after them. A text with a ``]``
-    could close that array itself, so it must also fit in between the fields of an object.
+    could close that array itself; then it would do so without the null as well, so
+    in an array of its own it must be the only element.
     """
     text = _col(text)
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), T.ArrayType(schema), _PARSE_OPTIONS)
-    enclosed = F.from_json(F.concat(F.lit('{"text": '), text, F.lit(', "end": 1}')), "end int", _PARSE_OPTIONS)
-    whole = ~text.contains("]") | F.coalesce(enclosed["end"] == 1, F.lit(False))
+    numbers = F.regexp_replace(text, "[+-]?(?:NaN|Infinity|INF)", "0")
+    alone = F.json_array_length(F.concat(F.lit("["), numbers, F.lit("]"))) == 1
+    whole = ~text.contains("]") | F.coalesce(alone, F.lit(False))
     # The lambda's variable holds the parsed array, so that the text is parsed once.
     return F.transform(F.array(elements), lambda found: F.when((F.size(found) == 2) & whole, found[0]))[0]
 

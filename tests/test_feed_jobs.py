@@ -165,8 +165,8 @@ def test_clock_changes(spark, tmp_path):
 def test_a_body_cannot_close_its_wrapper(spark):
     # Bodies made up to look like the end of whatever they are put into.
     ping = '{"Lat":1.0,"Lon":2.0}'
-    bad = [f"{ping}, null] more", f"{ping}, null]", f'{ping}, "end": 1}} more', f'{ping}, "end": 1}}, null]', f"{ping}]", f"[{ping}]"]
-    good = [ping, '{"Lat":1.0,"Lon":2.0,"x":[1, null]}', '{"Lat":1.0,"Lon":2.0,"x":"] , null]"} ']
+    bad = [f"{ping}, null] more", f"{ping}, null]", f'{ping}, "end": 1}} more', f'{ping}, "end": 1}}, null]', f"{ping}]", f"[{ping}]", '{"Lat":NaN}, null] more']
+    good = [ping, '{"Lat":1.0,"Lon":2.0,"x":[1, null]}', '{"Lat":1.0,"Lon":2.0,"x":"] , null]"} ', '{"Lat":NaN,"Lon":-Infinity,"x":[NaN]}']
     rows = spark.createDataFrame([(body, body in good) for body in bad + good], "body string, good boolean")
     assert all((r.parsed is not None) == r.good for r in rows.select("good", parse_payload("body").alias("parsed")).collect())
 
