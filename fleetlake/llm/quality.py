@@ -9,7 +9,9 @@ of one host have it. A document is depleted, and rejected, when less than
 Copies of one page also share all their lines, yet a copied page is no worse for
 it (removing copies is another step). Equal texts of a host therefore count as one
 page. Edited copies count only if they have text of their own: a line that is no
-edited version of a common one, which would still have word sequences of it.
+edited version of a common one, which would still have word sequences of it. Copies
+with whole lines exchanged for other text look like pages made from a template, and
+count as such.
 
 Everything is a built-in Spark expression. Null and empty texts have no words and
 fail the base rules; a null host is a host of its own. The verdict follows from a

@@ -94,7 +94,9 @@ def test_boilerplate_is_told_from_copies(spark, n_shared):
         rows.append((200 + i, "\n".join(page), "copies"))
         edited = list(page)
         for place in {i % 12, i * 7 % 12, (i + 1) % 12}:
-            edited[place] = line(3000 + 12 * i + place)
+            words = page[place].split(" ")
+            words[(i + place) % 12] = line(3000 + 12 * i + place, 1)
+            edited[place] = " ".join(words)
         rows.append((300 + i, "\n".join(edited), "copies"))
     rows += [(None, rows[0][1], "site"), (None, rows[1][1], "site")]
     judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
