@@ -9,13 +9,12 @@ is later than every register's, so long texts cost about one draw a shingle.
 
 Registers are banded: documents that agree on a whole band meet in a bucket. At
 similarity 0.8 a pair misses all 32 bands with a probability of 3 in a million.
-Buckets are not expanded into pairs. Every bucket elects leaders, its members are
-compared with them by the exact Jaccard similarity of their shingle sets, and
-links join documents into classes. Rounds go on, with other leaders, over the
-buckets that still mix classes, until a later round finds no link. A bucket has one
-leader in the first round, which settles most copies, and up to ``LEADERS`` in
-later ones. So a round costs a fixed number of comparisons for each member, however
-large it is.
+Buckets are not expanded into pairs. Every bucket elects a leader from its largest
+class, the members of other classes are compared with it by the exact Jaccard
+similarity of their shingle sets, and links join documents into classes. Rounds go
+on, with other leaders, over the buckets that still mix classes, until a later round
+finds no link. So a round costs at most one comparison for each member of a bucket,
+however large it is, and none for those that its largest class has already.
 
 Members of a crowded bucket need not have met by then, as with pages of one template
 that are less similar than ``threshold``. A last, exact join finds every similar pair
@@ -44,7 +43,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 5
-LEADERS = 8
 SAMPLED = 20_000
 FREQUENT = 5
 
@@ -125,10 +123,14 @@ def _relabelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, seed: int) -> DataFrame:
-    """``(a, root_a, b, root_b)``: members and the leaders of other classes that they are to be compared with."""
-    members = members.withColumn("turn", F.xxhash64(F.lit(seed), "root"))
-    leader = F.struct("turn", F.xxhash64(F.lit(seed), "doc_id").alias("tie"), "root", "doc_id")
-    leaders = members.groupBy("bucket", F.pmod("turn", F.lit(LEADERS if seed else 1)).alias("seat")).agg(F.min(leader).alias("leader"))
+    """``(a, root_a, b, root_b)``: members and the leader of another class that they are to be compared with.
+
+    The leader comes from the class with most members in the bucket, so that a large
+    class is not compared again for every document that is not in it yet.
+    """
+    chosen = F.min(F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("tie"), "doc_id")).alias("one")
+    classes = members.groupBy("bucket", "root").agg(F.count("doc_id").alias("n"), chosen)
+    leaders = classes.groupBy("bucket").agg(F.max(F.struct("n", "one.tie", "root", "one.doc_id")).alias("leader"))
     pairs = members.join(leaders, "bucket").filter("root != leader.root")
     return pairs.select(F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("leader.doc_id").alias("b"), F.col("leader.root").alias("root_b")).distinct()
 

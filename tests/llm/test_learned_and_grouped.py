@@ -66,6 +66,15 @@ def test_similar_pairs_among_pages_of_one_template(spark):
     assert found == {i: i - i % 2 if i < 1000 else i for i in range(3000)}
 
 
+def test_only_documents_outside_a_buckets_largest_class_are_compared(spark):
+    members = [(i, 0, 7) for i in range(200)] + [(i, i, 7) for i in (300, 301, 302)]
+    table = spark.createDataFrame(members, "doc_id long, root long, bucket long")
+    for seed in range(3):
+        pairs = near_dedup._candidates(table, seed).collect()
+        assert sorted(r.a for r in pairs) == [300, 301, 302]
+        assert {r.root_b for r in pairs} == {0}
+
+
 def test_repeated_passages_are_cut_from_all_but_the_first(docs, texts):
     spans = passage_dedup.repeated_passages(docs)
     rows = {r.doc_id: r for r in spans.filter("doc_id between 30 and 39").collect()}
