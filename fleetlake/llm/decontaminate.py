@@ -8,7 +8,7 @@ its end, which skips most of a text. Only where the shift is zero are the
 patterns with that ending compared word by word.
 
 Benchmark text is sent to the tasks, so its size is checked: items are searched
-in blocks of at most ``block_bytes``. Null texts have no words; items without
+in blocks of about ``block_bytes``. Null texts have no words; items without
 an id or without words are ignored; rows that repeat an ``item_id`` add windows
 to one item.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import load, stored
 
 WINDOW = 13
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000  # each task's index takes about 125 bytes for a byte of benchmark text
 MAX_HIT_SHARE = 20  # a document is contaminated when one word in 20, or more, is hit
 
 _ENDING = 3

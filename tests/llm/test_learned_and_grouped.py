@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from fleetlake.llm import language_id, line_dedup, near_dedup, passage_dedup, piece_encoding, quality, secret_scan, token_files
+from fleetlake.llm import decontaminate, language_id, line_dedup, near_dedup, passage_dedup, piece_encoding, quality, secret_scan, token_files
 
 SCHEMA = "doc_id long, text string, content string"
 
@@ -201,6 +201,17 @@ def test_one_document_is_read_from_a_shard(spark, data_dir):
         assert token_files.read_document(shard, position).tolist() == expected
 
 
+def test_benchmark_blocks_do_not_change_what_is_found(spark, docs, texts):
+    """Made-up benchmark items, some of them passages of the documents."""
+    items = [(f"i{k}", " ".join(texts[30 + k % 10].split()[k * 9 : k * 9 + 20])) for k in range(20)]
+    items += [(f"other{k}", " ".join(made_up_words(5000 + k, 20))) for k in range(20)] + [("none", None), ("i1", "one two")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    whole = {r.doc_id: r._hits for r in decontaminate.find_passages(docs, benchmark).collect()}
+    split = {r.doc_id: r._hits for r in decontaminate.find_passages(docs, benchmark, block_bytes=1500).collect()}
+    assert split == whole
+    assert all("i%d" % k in whole[30 + k % 10]["items"] for k in range(20)) and whole[42]["items"] == ["i1"]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA + ", source string")
     assert near_dedup.near_duplicate_classes(empty).count() == 0
