@@ -1,7 +1,8 @@
 """Encode texts with the pieces of a SentencePiece model, relationally.
 
 A text is cut into words where no piece could cross the cut: before spaces, and
-between letters, digits and signs. Each different word is encoded once:
+between letters, digits and signs. The words that make up most of the text are
+counted first, and each of them is encoded once:
 
 1. its substrings up to the length of the longest piece are exploded,
 2. an equi-join with the piece table leaves the edges of the word's lattice,
@@ -12,10 +13,11 @@ to right and keeps the best path to each position (Viterbi). BPE models number
 their merges instead: edges are then taken in that order, and one that joins
 exactly two neighbouring parts of the word merges them. Both give the model's own ids.
 
-Characters that no piece covers become byte pieces. Texts then look their words
-up, block by block of about ``BLOCK_BYTES``, so that a task holds one block and its
-words; a longer text is a block of its own. The few words of over ``MAX_WORD``
-characters are encoded where their text is.
+Characters that no piece covers become byte pieces. A word is frequent if it comes
+at least once in ``FREQUENT_BYTES`` of text on average, so there is a limit to how
+many there are, whatever the size of the corpus. Every task gets their ids and
+looks its texts up where they are: texts are never shuffled. Rare words, and those
+of over ``MAX_WORD`` characters, are merged beside their text, which gives the same ids.
 
 Null texts are empty and have no ids. Rows that repeat a ``doc_id`` or have none are
 encoded one by one.
@@ -26,19 +28,19 @@ from __future__ import annotations
 import heapq
 import os
 import re
-import zlib
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import load, map_batches
-from fleetlake.sources.tables import with_row_id
+from fleetlake.llm.common import load, map_batches, text_slices
 
 MAX_WORD = 62
-BLOCK_BYTES = 4 << 20
+FREQUENT_BYTES = 8 << 20
+CACHE_CHARACTERS = 4 << 20
 
 _LETTER, _DIGIT, _SIGN = r"[^\x00-@\[-`{-\x7F]", "[0-9]", r"[\x00-\x1F!-/:-@\[-`{-\x7F]"
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -209,63 +211,56 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     return lattice.select("word", _best_path(F.col("edges")).alias("ids"))
 
 
-def _block_words(batch: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
-    """The different words of each block of ``(block, text)`` rows, but for very long ones."""
-    found, split = defaultdict(set), re.compile(pattern).findall
-    for block, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-        found[block].update(split(f" {text}") if text else ())
-    for block, words in found.items():
-        found[block] = {word for word in words if len(word) <= MAX_WORD}
-    blocks = np.repeat(np.array(list(found), np.int64), [len(words) for words in found.values()])
-    return pa.record_batch([pa.array(blocks), pa.array([word for words in found.values() for word in words], pa.string())], ["of_block", "word"])
+def frequent_words(docs: DataFrame, pattern: str) -> DataFrame:
+    """``(word, n)`` of the words that come at least once in ``FREQUENT_BYTES`` of text on average."""
+    split = re.compile(pattern).findall
 
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Words of one batch of texts; a word found once in so much text is left to its text."""
+        found: Counter[str] = Counter()
+        for text in batch.column(0).to_pylist():
+            found.update(split(f" {text}") if text else ())
+        words = [word for word, n in found.items() if n > 1 and len(word) <= MAX_WORD]
+        return pa.record_batch([pa.array(words, pa.string()), pa.array([found[word] for word in words], pa.int64())], ["word", "n"])
 
-def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Rows with their last column, the text, compressed for the shuffle."""
-    texts = [zlib.compress(text.encode(), 1) for text in batch.column(2).to_pylist()]
-    return pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["block", "doc_id", "packed"])
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counted = map_batches(docs.select("text"), count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return counted.filter(F.col("n") * FREQUENT_BYTES >= size)
 
 
 def encode_texts(docs: DataFrame, table: PieceTable) -> DataFrame:
     """``(doc_id, ids, n_tokens, decodes)`` of every row; ``decodes`` tells whether the ids give back the text."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("_row_id"), F.lit(size // BLOCK_BYTES + 1))
-    rows = with_row_id(docs).select(block.alias("block"), F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    # Dealt by word once: finding the different words, their lattices and the way back to the blocks all keep to it.
-    found = map_batches(rows.select("block", "text"), lambda batch: _block_words(batch, table.word), "of_block bigint, word string").repartition("word")
-    # Counting blocks makes both uses of the words read the same columns, so that they share one shuffle.
-    different = found.groupBy("word").agg(F.count("of_block").alias("blocks")).filter("blocks > 0")
-    known = found.join(encode_words(different, table), "word").select("of_block", "word", "ids")
-    packed = map_batches(rows, _packed, "block bigint, doc_id bigint, packed binary")
+    # Few rows but much work each, so they are dealt to all cores.
+    frequent = frequent_words(docs, table.word).repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
+    encoded = encode_words(frequent, table).toArrow()
     split = re.compile(table.word).findall
 
-    def look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
-        """Ids of the texts of one block; the ids of its words lie end to end in one array."""
-        place = {word: k for k, word in enumerate(words["word"].to_pylist())}
-        lists = words["ids"].combine_chunks()
-        flat, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        encoded, decodes = [], []
-        for packed in texts["packed"]:
-            text = zlib.decompress(packed.as_py()).decode()
-            words = split(f" {text}") if text else []
-            if len(text) >= MAX_WORD and (long := [word for word in set(words) if word not in place]):
-                # Very long words are encoded here, and their ids put after those of all others.
-                ids = [table.encode_word(word) for word in long]
-                place |= {word: len(sizes) + k for k, word in enumerate(long)}
-                flat, sizes = np.concatenate([flat, *ids]), np.append(sizes, [len(one) for one in ids])
-                starts = np.cumsum(sizes) - sizes
-            found = np.array([place[word] for word in words], np.int64)
-            ends = np.cumsum(sizes[found])
-            at = np.repeat(starts[found] - ends + sizes[found], sizes[found]) + np.arange(ends[-1] if len(ends) else 0)
-            encoded.append(table.with_bytes(flat[at]))
-            decodes.append(not text or table.decode(encoded[-1].tolist()) == text)
-        lengths = np.array([len(ids) for ids in encoded], np.int64)
-        ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(np.concatenate(encoded), pa.int32()))
-        return pa.table({"doc_id": texts["doc_id"], "ids": ids, "n_tokens": lengths, "decodes": decodes})
+    def packed(ids: np.ndarray) -> bytes:
+        """Ids of one word as 32-bit integers."""
+        return table.with_bytes(ids).astype(np.int32).tobytes()
+
+    shared = {word: packed(np.array(ids)) for word, ids in zip(encoded["word"].to_pylist(), encoded["ids"].to_pylist())}
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids of one task's texts, which keeps the rare words that it has met."""
+        known, held = dict(shared), 0
+        for batch in batches:
+            for rows in text_slices(batch, 1):
+                texts = rows.column(1).to_pylist()
+                words = [split(f" {text}") if text else [] for text in texts]
+                new = set().union(*words).difference(known)
+                known.update((word, packed(table.encode_word(word))) for word in new)
+                ids = [np.frombuffer(b"".join(map(known.__getitem__, one)), np.int32) for one in words]
+                decodes = [not text or table.decode(one.tolist()) == text for one, text in zip(ids, texts)]
+                ends = np.cumsum([0, *map(len, ids)])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+                yield pa.record_batch([rows.column(0), lists, pa.array(np.diff(ends)), pa.array(decodes)], ["doc_id", "ids", "n_tokens", "decodes"])
+                held += sum(map(len, new))
+                if held > CACHE_CHARACTERS:
+                    known, held = dict(shared), 0
 
     schema = "doc_id bigint, ids array<int>, n_tokens bigint, decodes boolean"
-    return packed.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(look_up, schema)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(look_up, schema)
 
 
 def read_model(path: str | None = None) -> PieceTable:

@@ -158,6 +158,20 @@ def test_pieces_of_blocks_without_words_and_of_repeated_rows(spark):
     assert piece_encoding.encode_texts(spark.createDataFrame([], SCHEMA), model).isEmpty()
 
 
+def test_texts_are_encoded_where_they_are(spark, docs, capsys):
+    piece_encoding.encode_texts(docs, piece_encoding.read_model()).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+def test_frequent_words_are_few_in_large_corpora(spark, monkeypatch):
+    """Made-up texts: two words repeat throughout, the others come once or twice."""
+    monkeypatch.setattr(piece_encoding, "FREQUENT_BYTES", 200)
+    rows = [(i, f"often again w{'abcdefghij'[i % 10]}{'abcdefghij'[i // 10]}", "") for i in range(100)]
+    words = piece_encoding.frequent_words(spark.createDataFrame(rows, SCHEMA).coalesce(1), " *[^ ]+")
+    assert {r.word: r.n for r in words.collect()} == {" often": 100, " again": 100}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     true = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
