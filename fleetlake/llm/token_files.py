@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import load, stored
+from fleetlake.llm.common import load, stored, text_slices
 
 END_ID = 0
 SHARD_IDS = 1 << 18
@@ -45,7 +45,7 @@ SHARDS = (
     "part int, shard int, n_ids bigint, base int, doc_ids array<bigint>, doc_ends array<bigint>, "
     "symbols binary, rules binary, lengths binary"
 )
-_SPACE_AFTER_BLANK = re.compile(r"\s |^ ")
+_SPACE_AFTER_BLANK = re.compile(r" (?<=\s )")
 _WORD_START = re.compile(r"(?<=\S) ")
 
 
@@ -65,20 +65,36 @@ class WordEncoder:
         # A text that spells out a special token holds ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        # A byte-level vocabulary writes the space as this letter.
+        vocabulary = self.tokenizer.get_vocab()
+        self.has_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.has_space[[i for token, i in vocabulary.items() if "\u0120" in token]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        pieces = [(_WORD_START.split if _SPACE_AFTER_BLANK.search(text) else _split)(text) for text in texts]
+        pieces = [(_WORD_START.split if text.startswith(" ") or _SPACE_AFTER_BLANK.search(text) else _split)(text) for text in texts]
+        heads = self._ids([words.pop(0) for words in pieces])
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        known = self.known
-        new = list({piece for words in pieces for piece in words[1:] if piece not in known})
-        for piece, found in zip(new, self._ids([f" {piece}" for piece in new])):
-            known[piece] = found
-        heads = self._ids([words[0] for words in pieces])
-        return [
-            np.frombuffer(head + b"".join([known[piece] for piece in words[1:]]), "<u4") for head, words in zip(heads, pieces)
-        ]
+        self._learn(set().union(*pieces).difference(self.known))
+        find = self.known.__getitem__
+        return [np.frombuffer(head + b"".join(map(find, words)), "<u4") for head, words in zip(heads, pieces)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces, each with the space before it.
+
+        Pieces whose only space is that one go to the tokenizer as one text: there, too,
+        they may be cut before their spaces, so each starts at an id that holds a space.
+        """
+        joined = [piece for piece in pieces if piece and " " not in piece and not piece[-1].isspace()]
+        ids = self._ids([" " + " ".join(joined)])[0] if joined else b""
+        starts = np.flatnonzero(self.has_space[np.frombuffer(ids, "<u4")])
+        if len(starts) == len(joined):
+            bounds = [*(4 * starts).tolist(), len(ids)]
+            self.known.update(zip(joined, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
+        if len(starts) != len(joined) or len(joined) < len(pieces):
+            rest = list(pieces.difference(self.known))
+            self.known.update(zip(rest, self._ids([f" {piece}" for piece in rest])))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -102,12 +118,13 @@ def compress(ids: np.ndarray, base: int, min_pairs: int = MIN_PAIRS) -> tuple[np
     symbol ends one pair and starts another, hence their occurrences never overlap;
     a pair of equal symbols is replaced at every second place of a run.
     """
-    symbols, rules, lengths = ids.astype(np.uint64), [np.empty((0, 2), np.uint64)], np.ones(0, np.uint64)
+    symbols, rules, lengths = ids.astype(np.uint32), [np.empty((0, 2), np.uint64)], np.ones(0, np.uint64)
     while len(symbols) > 1:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
-        often = np.bincount(slots.astype(np.int64), minlength=1 << 18)[slots] >= min_pairs
-        found, counts = np.unique(pairs[often], return_counts=True)
+        # Pairs are first counted by an 18-bit hash, which rules most of them out.
+        slots = ((symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:]) * np.uint32(0x85EBCA77) >> np.uint32(14)).astype(np.int64)
+        often = np.flatnonzero((np.bincount(slots, minlength=1 << 18) >= min_pairs)[slots])
+        pairs = symbols[often].astype(np.uint64) << np.uint64(32) | symbols[often + 1]
+        found, counts = np.unique(pairs, return_counts=True)
         starts, ends, chosen = set(), set(), []
         for pair in found[np.argsort(-counts, kind="stable")][: int((counts >= min_pairs).sum())].tolist():
             left, right = pair >> 32, pair & 0xFFFFFFFF
@@ -120,12 +137,15 @@ def compress(ids: np.ndarray, base: int, min_pairs: int = MIN_PAIRS) -> tuple[np
         new = np.sort(np.array(chosen, np.uint64))
         first = base + len(lengths)
         at = np.minimum(np.searchsorted(new, pairs), len(new) - 1)
-        hit = np.flatnonzero(new[at] == pairs)
+        chosen = new[at] == pairs
+        hit, at = often[chosen], at[chosen]
         # Only pairs of equal symbols can follow each other directly: a run of them.
         heads = np.flatnonzero(np.diff(hit, prepend=-2) > 1)
-        hit = hit[(hit - np.repeat(hit[heads], np.diff(np.append(heads, len(hit))))) % 2 == 0]
-        symbols[hit] = at[hit].astype(np.uint64) + np.uint64(first)
-        symbols = np.delete(symbols, hit + 1)
+        even = (hit - np.repeat(hit[heads], np.diff(np.append(heads, len(hit))))) % 2 == 0
+        symbols[hit[even]] = at[even] + first
+        left = np.ones(len(symbols), bool)
+        left[hit[even] + 1] = False
+        symbols = symbols[left]
         sides = np.stack([new >> np.uint64(32), new & np.uint64(0xFFFFFFFF)], axis=1)
         rules.append(sides)
         lengths = np.concatenate([lengths, _lengths(sides, lengths, base).sum(axis=1)])
@@ -139,17 +159,25 @@ def _lengths(symbols: np.ndarray, lengths: np.ndarray, base: int) -> np.ndarray:
 
 def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     """Ids that a symbol sequence stands for."""
-    symbols = symbols.astype(np.int64)
-    rules = rules.astype(np.int64)
-    while (compound := symbols >= base).any():
+    rules, used = rules.astype(np.int64), np.zeros(base + len(rules), bool)
+    used[symbols] = True
+    different = np.flatnonzero(used)
+    # Each different symbol is expanded once; owner tells whose ids they are.
+    ids, owner = different, np.arange(len(different))
+    while (compound := ids >= base).any():
         width = 1 + compound
         at = np.cumsum(width) - width
-        out = np.empty(int(width.sum()), np.int64)
-        out[at] = symbols
-        out[at[compound]] = rules[symbols[compound] - base, 0]
-        out[at[compound] + 1] = rules[symbols[compound] - base, 1]
-        symbols = out
-    return symbols
+        out = np.repeat(ids, width)
+        out[at[compound]] = rules[ids[compound] - base, 0]
+        out[at[compound] + 1] = rules[ids[compound] - base, 1]
+        ids, owner = out, np.repeat(owner, width)
+    place = np.cumsum(used) - 1
+    lengths = np.bincount(owner, minlength=len(different))
+    found = place[symbols]
+    width = lengths[found]
+    ends = np.cumsum(width)
+    shift = (np.cumsum(lengths) - lengths)[found] - ends + width
+    return ids[np.repeat(shift, width) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def _shard(part: int, shard: int, docs: list[tuple[int, np.ndarray]], base: int) -> tuple:
@@ -206,11 +234,10 @@ def write_shards(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(pack, SHARDS)
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], encoder: WordEncoder, rows: int = 200) -> Iterator[tuple[int, np.ndarray]]:
+def _encoded(batches: Iterable[pa.RecordBatch], encoder: WordEncoder) -> Iterator[tuple[int, np.ndarray]]:
     """Ids of each document with the end id, encoding a few documents at a time."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            piece = batch.slice(start, rows)
+        for piece in text_slices(batch, 1):
             for doc_id, ids in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1).to_pylist())):
                 yield doc_id, np.append(ids, np.uint32(END_ID))
 

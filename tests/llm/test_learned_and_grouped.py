@@ -215,6 +215,19 @@ def test_one_document_is_read_from_a_shard(spark, data_dir):
         assert token_files.read_document(shard, position).tolist() == expected
 
 
+def test_new_words_are_tokenized_together():
+    """Made-up words and odd blanks; the tokenizer gets few texts, and gives the ids of whole texts."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    texts = [" ".join(made_up_words(i, 500)) for i in range(10)]
+    texts += ["", " ", "  lead", "a  b \n c\n", "tab\t x \u00a0 y\u3000", "it's 'll <|endoftext|> \u0120x", "\n\nend ", "end\x1c \x1f"]
+    expected = [one.ids for one in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    handed, ids = [], encoder._ids
+    encoder._ids = lambda found: handed.extend(found) or ids(found)
+    assert [one.tolist() for one in encoder.encode(texts)] == expected
+    assert len(handed) < 60
+
+
 def test_benchmark_blocks_do_not_change_what_is_found(spark, docs, texts):
     """Made-up benchmark items, some of them passages of the documents."""
     items = [(f"i{k}", " ".join(texts[30 + k % 10].split()[k * 9 : k * 9 + 20])) for k in range(20)]
