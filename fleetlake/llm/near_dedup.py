@@ -12,8 +12,8 @@ similarity 0.8 a pair misses all 32 bands with a probability of 3 in a million.
 Buckets are not expanded into pairs. Every bucket elects a leader from its largest
 class, the members of other classes are compared with it by the exact Jaccard
 similarity of their shingle sets, and links join documents into classes. Rounds go
-on, with other leaders, over the buckets that still mix classes, until a later round
-finds no link. So a round costs at most one comparison for each member of a bucket,
+on, with other leaders, over the buckets that still mix classes, until one finds few
+links for the members it compares. So a round costs at most one comparison for each member of a bucket,
 however large it is, and none for those that its largest class has already.
 
 Members of a crowded bucket need not have met by then, as with pages of one template
@@ -45,6 +45,7 @@ BANDS = 32
 BAND_ROWS = 5
 SAMPLED = 20_000
 FREQUENT = 5
+FEW_LINKS = 100
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -220,15 +221,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
 
     sets = stored(sketches.select("doc_id", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "sets")
 
-    seed, last = 0, False
-    while not last and not members.isEmpty():
+    seed, few = 0, False
+    while not few and not members.isEmpty():
         links = _links(_candidates(members, seed), sets, threshold)
-        if seed and links.isEmpty():
-            links, last = _links(_remaining_pairs(members, sets, threshold), sets, threshold), True
+        few = links.count() * FEW_LINKS < members.count()
         if not links.isEmpty():
             groups = connected_groups(links.distinct())
-            members, copies = members if last else _mixed(_relabelled(members, groups)), _relabelled(copies, groups)
+            members, copies = _mixed(_relabelled(members, groups)), _relabelled(copies, groups)
         seed += 1
+    if not members.isEmpty():
+        links = _links(_remaining_pairs(members, sets, threshold), sets, threshold)
+        if not links.isEmpty():
+            copies = _relabelled(copies, connected_groups(links.distinct()))
 
     return sketches.select("doc_id", "content").join(copies, "content").select("doc_id", F.col("root").alias("class_id"))
 

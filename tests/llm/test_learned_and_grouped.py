@@ -66,6 +66,17 @@ def test_similar_pairs_among_pages_of_one_template(spark):
     assert found == {i: i - i % 2 if i < 1000 else i for i in range(3000)}
 
 
+def test_no_further_round_after_one_with_few_links(spark, monkeypatch):
+    """Made-up pages of one template; only the last two are similar enough, and no round is spent on finding others."""
+    template, seeds, candidates = made_up_words(5, 215), [], near_dedup._candidates
+    rows = [(i, " ".join(template + made_up_words(20_000 + i, 40)), "") for i in range(200)]
+    rows.append((200, f"{rows[-1][1]} end", ""))
+    monkeypatch.setattr(near_dedup, "_candidates", lambda members, seed: seeds.append(seed) or candidates(members, seed))
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: min(i, 199) for i in range(201)}
+    assert seeds == [0]
+
+
 def test_only_documents_outside_a_buckets_largest_class_are_compared(spark):
     members = [(i, 0, 7) for i in range(200)] + [(i, i, 7) for i in (300, 301, 302)]
     table = spark.createDataFrame(members, "doc_id long, root long, bucket long")
